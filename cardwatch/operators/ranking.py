@@ -64,7 +64,7 @@ def exact_auc(df: DataFrame, group: Sequence[str], score: str = "score", label:
 def curve_points(df: DataFrame, group: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
     """One row per (group, distinct score) with ``tp``/``fp`` at threshold ``score >= s``.
 
-    Also carries ``p``/``n`` at the score and the class totals ``P``/``N``.
+    Also carries ``p``/``n`` at the score and the class totals ``pos_total``/``neg_total``.
     """
     cum = cumulative(score_counts(df, group, score, label), group)
     return cum.select(
@@ -74,8 +74,8 @@ def curve_points(df: DataFrame, group: Sequence[str], score: str = "score", labe
         (F.col("n_total") - F.col("n_before")).cast("long").alias("fp"),
         "p",
         "n",
-        F.col("p_total").alias("P"),
-        F.col("n_total").alias("N"),
+        F.col("p_total").alias("pos_total"),
+        F.col("n_total").alias("neg_total"),
     )
 
 
@@ -87,15 +87,15 @@ def roc_points(df: DataFrame, group: Sequence[str], score: str = "score", label:
     pts = curve_points(df, group, score, label)
     return pts.select(
         *group, "threshold", "tp", "fp",
-        _ratio(F.col("tp"), F.col("P")).alias("tpr"),
-        _ratio(F.col("fp"), F.col("N")).alias("fpr"),
+        _ratio(F.col("tp"), F.col("pos_total")).alias("tpr"),
+        _ratio(F.col("fp"), F.col("neg_total")).alias("fpr"),
     )
 
 
 def precision_recall_points(df: DataFrame, group: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
     pts = curve_points(df, group, score, label)
     precision = _ratio(F.col("tp"), F.col("tp") + F.col("fp"))
-    recall = _ratio(F.col("tp"), F.col("P"))
+    recall = _ratio(F.col("tp"), F.col("pos_total"))
     out = pts.select(*group, "threshold", "tp", "fp", precision.alias("precision"), recall.alias("recall"))
     s = F.col("precision") + F.col("recall")
     f1 = F.when(s.isNotNull() & (s != 0), 2 * F.col("precision") * F.col("recall") / s)
@@ -115,13 +115,13 @@ def pr_area(df: DataFrame, group: Sequence[str], score: str = "score", label: st
     ptp, pfp = tp - F.col("p"), fp - F.col("n")
     precision = tp / (tp + fp)
     prev_precision = F.when(ptp + pfp > 0, ptp / (ptp + pfp)).otherwise(precision)
-    recall = tp / F.col("P")
-    prev_recall = ptp / F.col("P")
+    recall = tp / F.col("pos_total")
+    prev_recall = ptp / F.col("pos_total")
     area = (recall - prev_recall) * (precision + prev_precision) / 2.0
-    agg = pts.where(F.col("P") > 0).groupBy(*group).agg(
+    agg = pts.where(F.col("pos_total") > 0).groupBy(*group).agg(
         F.sum(area).alias("pr_auc"),
-        F.first("P").alias("positives"),
-        F.first("N").alias("negatives"),
+        F.first("pos_total").alias("positives"),
+        F.first("neg_total").alias("negatives"),
     )
     return agg.select(*group, F.col("positives").cast("long"), F.col("negatives").cast("long"), "pr_auc")
 
@@ -144,6 +144,6 @@ def binned_auc(df: DataFrame, group: Sequence[str], score: str = "score", label:
     cum_before = Window.partitionBy(*group).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     cum = counts.withColumn("n_before", F.coalesce(F.sum("n").over(cum_before), F.lit(0)))
     pairs = F.col("p").cast("double") * (F.col("n_before") + F.col("n") / 2.0)
-    agg = cum.groupBy(*group).agg(F.sum("p").alias("P"), F.sum("n").alias("N"), F.sum(pairs).alias("_pairs"))
-    denom = F.col("P").cast("double") * F.col("N").cast("double")
+    agg = cum.groupBy(*group).agg(F.sum("p").alias("pos_total"), F.sum("n").alias("neg_total"), F.sum(pairs).alias("_pairs"))
+    denom = F.col("pos_total").cast("double") * F.col("neg_total").cast("double")
     return agg.select(*group, F.when(denom > 0, F.col("_pairs") / denom).alias("auc"))
