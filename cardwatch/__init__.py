@@ -7,4 +7,13 @@ labelled extract and earlier model runs.  Every step is a Spark DataFrame
 transformation, so the same code runs on a laptop and on a cluster.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python functions of this package that run inside tasks (pandas UDFs,
+# mapInPandas) are pickled by value, so executors run them without having
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["spec"]

@@ -2,10 +2,16 @@
 
 The node table has one row per node (``treeID`` and a ``nodeData`` struct, the
 layout Spark ML uses when it saves a forest).  The forest is a model, not data:
-it is read to the driver once, under a hard size limit, and compiled into
-nested ``CASE WHEN`` expressions.  Scoring is then a plain projection that
-Spark runs inside generated code, with no Python in the row path and no
-shuffle.
+it is read to the driver once, under a hard size limit, checked for
+completeness and packed into small padded arrays (split feature, threshold,
+children and leaf value per node).  Scoring is an Arrow-batched pandas UDF
+that walks every tree one level at a time with vectorised numpy indexing, so
+its cost is (trees x depth) array operations per batch, whatever the batch
+size.  It is a narrow projection: no shuffle, no per-row Python.
+
+A JVM-only alternative (nested CASE WHEN per tree) overflows the 64 KB method
+limit of whole-stage code generation for a 20-tree forest, and the failed
+compile costs more than the whole scoring pass.
 
 Rule: in each tree start at node 0; at an inner node go to ``leftChild`` when
 feature ``featureIndex`` is at most the threshold, else to ``rightChild``; a
@@ -18,6 +24,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +58,7 @@ class Node:
 
 @dataclass(frozen=True)
 class Forest:
-    """A compiled forest: per tree, its nodes by id."""
+    """A checked forest: per tree, its nodes by id."""
 
     trees: dict[int, dict[int, Node]]
 
@@ -57,48 +66,52 @@ class Forest:
     def tree_ids(self) -> list[int]:
         return sorted(self.trees)
 
-    def _walk(self, tree: dict[int, Node], node_id: int, features: list[Column], leaf, depth: int = 0) -> Column:
-        node = tree[node_id]
-        if node.left < 0:
-            return leaf(node, depth)
-        return F.when(
-            features[node.feature] <= F.lit(node.threshold),
-            self._walk(tree, node.left, features, leaf, depth + 1),
-        ).otherwise(self._walk(tree, node.right, features, leaf, depth + 1))
-
-    def tree_fraud(self, tree_id: int, features: list[Column]) -> Column:
-        """Leaf fraud fraction reached by one tree."""
-        return self._walk(self.trees[tree_id], 0, features, lambda n, d: F.lit(n.fraud))
-
-    def raw_fraud(self, features: list[Column]) -> Column:
-        """Sum of leaf fraud fractions over the trees, added in tree order."""
-        total = None
-        for tree_id in self.tree_ids:
-            term = self.tree_fraud(tree_id, features)
-            total = term if total is None else total + term
-        return total
-
-    def fraud_probability(self, features: list[Column]) -> Column:
-        return self.raw_fraud(features) / F.lit(float(len(self.trees)))
-
-    def leaves(self, features: list[Column]) -> Column:
-        """Array with, per tree, the struct (tree_id, leaf_id, depth, leaf_fraud)."""
-        per_tree = []
-        for tree_id in self.tree_ids:
-            per_tree.append(
-                self._walk(
-                    self.trees[tree_id],
-                    0,
-                    features,
-                    lambda n, d, t=tree_id: F.struct(
-                        F.lit(t).alias("tree_id"),
-                        F.lit(n.node_id).alias("leaf_id"),
-                        F.lit(d).alias("depth"),
-                        F.lit(n.fraud).alias("leaf_fraud"),
-                    ),
-                )
-            )
-        return F.array(*per_tree)
+    def depth(self) -> int:
+        """Longest root-to-leaf path over all trees, in edges."""
+
+        def longest(tree, node_id):
+            node = tree[node_id]
+            return 0 if node.left < 0 else 1 + max(longest(tree, node.left), longest(tree, node.right))
+
+        return max(longest(tree, 0) for tree in self.trees.values())
+
+    def packed(self) -> dict[str, np.ndarray]:
+        """Per-tree node arrays, padded to the widest tree (trees x nodes)."""
+        width = max(max(tree) + 1 for tree in self.trees.values())
+        count = len(self.trees)
+        feature = np.full((count, width), -1, dtype=np.int64)
+        threshold = np.zeros((count, width))
+        left = np.zeros((count, width), dtype=np.int64)
+        right = np.zeros((count, width), dtype=np.int64)
+        fraud = np.zeros((count, width))
+        for k, tree_id in enumerate(self.tree_ids):
+            for node_id, node in self.trees[tree_id].items():
+                if node.left >= 0:
+                    feature[k, node_id] = node.feature
+                    threshold[k, node_id] = node.threshold
+                    left[k, node_id] = node.left
+                    right[k, node_id] = node.right
+                else:
+                    left[k, node_id] = right[k, node_id] = node_id
+                    fraud[k, node_id] = node.fraud
+        return {"feature": feature, "threshold": threshold, "left": left, "right": right, "fraud": fraud,
+                "depth": self.depth()}
+
+    def leaf_rows(self) -> list[tuple[int, int, int, int, float]]:
+        """(position, tree_id, leaf_id, depth, leaf_fraud) for every leaf; bounded by MAX_NODES."""
+        out = []
+
+        def visit(pos, tree_id, tree, node_id, depth):
+            node = tree[node_id]
+            if node.left < 0:
+                out.append((pos, tree_id, node_id, depth, node.fraud))
+            else:
+                visit(pos, tree_id, tree, node.left, depth + 1)
+                visit(pos, tree_id, tree, node.right, depth + 1)
+
+        for pos, tree_id in enumerate(self.tree_ids):
+            visit(pos, tree_id, self.trees[tree_id], 0, 0)
+        return out
 
 
 def prediction(probability: Column) -> Column:
@@ -122,7 +135,7 @@ def load_forest(nodes: DataFrame, max_nodes: int = MAX_NODES) -> Forest:
             F.col("nodeData.leftChild").alias("left"),
             F.col("nodeData.rightChild").alias("right"),
             F.col("nodeData.split.featureIndex").alias("feature"),
-            F.element_at("nodeData.split.leftCategoriesOrThreshold", 1).alias("threshold"),
+            F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)).alias("threshold"),
             F.col("nodeData.impurityStats").alias("stats"),
         )
         .limit(max_nodes + 1)
@@ -152,10 +165,68 @@ def load_forest(nodes: DataFrame, max_nodes: int = MAX_NODES) -> Forest:
     return Forest(trees)
 
 
+def walk_leaves(packed: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
+    """Leaf reached in every tree for each row of ``x`` (rows x features): rows x trees.
+
+    Go left when the feature is at most the threshold; NaN goes right, as in
+    the JVM comparison.  Leaves point to themselves, so extra levels are no-ops.
+    """
+    rows = np.arange(x.shape[0])
+    count = packed["feature"].shape[0]
+    out = np.zeros((x.shape[0], count), dtype=np.int64)
+    for k in range(count):
+        feature, threshold = packed["feature"][k], packed["threshold"][k]
+        left, right = packed["left"][k], packed["right"][k]
+        node = np.zeros(x.shape[0], dtype=np.int64)
+        for _ in range(packed["depth"]):
+            f = feature[node]
+            inner = f >= 0
+            value = x[rows, np.where(inner, f, 0)]
+            with np.errstate(invalid="ignore"):
+                go_left = value <= threshold[node]
+            node = np.where(inner, np.where(go_left, left[node], right[node]), node)
+        out[:, k] = node
+    return out
+
+
+def _matrix(columns) -> np.ndarray:
+    return np.column_stack([c.to_numpy(dtype="float64", na_value=np.nan) for c in columns])
+
+
+def raw_fraud_udf(forest: Forest):
+    """Pandas UDF: sum over trees (in tree order) of the reached leaf's fraud fraction."""
+    packed = forest.packed()
+
+    def raw(*columns: pd.Series) -> pd.Series:
+        leaves = walk_leaves(packed, _matrix(columns))
+        total = np.zeros(leaves.shape[0])
+        for k in range(leaves.shape[1]):
+            total = total + packed["fraud"][k][leaves[:, k]]
+        return pd.Series(total)
+
+    return F.pandas_udf(raw, "double")
+
+
+def leaf_ids_udf(forest: Forest):
+    """Pandas UDF: array of the leaf id reached in each tree, in tree order."""
+    packed = forest.packed()
+
+    def ids(*columns: pd.Series) -> pd.Series:
+        leaves = walk_leaves(packed, _matrix(columns)).astype(np.int32)
+        return pd.Series(list(leaves))
+
+    return F.pandas_udf(ids, "array<int>")
+
+
 def score(df: DataFrame, forest: Forest, features=FEATURES) -> DataFrame:
-    """Append ``raw_fraud``, ``fraud_probability`` and ``prediction``."""
-    cols = feature_columns(features)
-    raw = forest.raw_fraud(cols)
+    """Append ``raw_fraud`` (sum of leaf fraud fractions in tree order),
+    ``fraud_probability`` (their mean) and ``prediction``."""
+    raw = raw_fraud_udf(forest)(*feature_columns(features))
     scored = df.withColumn("raw_fraud", raw)
     scored = scored.withColumn("fraud_probability", F.col("raw_fraud") / F.lit(float(len(forest.trees))))
     return scored.withColumn("prediction", prediction(F.col("fraud_probability")))
+
+
+def leaf_ids(df: DataFrame, forest: Forest, features=FEATURES) -> DataFrame:
+    """Append ``leaf_ids``: array of the leaf reached in each tree, in tree order."""
+    return df.withColumn("leaf_ids", leaf_ids_udf(forest)(*feature_columns(features)))

@@ -38,32 +38,39 @@ def _json_regex_literal(name: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in name)
 
 
+def _unquoted(value: Column, text: Column, name: str) -> Column:
+    """``value`` unless it is non-finite and the payload quoted it (a string, hence null)."""
+    quoted = text.rlike('"' + _json_regex_literal(name) + '"\\s*:\\s*"')
+    non_finite = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+    return F.when(non_finite & quoted, F.lit(None).cast("double")).otherwise(value)
+
+
 def parse_payload(text: Column) -> Column:
     """Parse payload text into a struct of the 30 payload fields.
 
     Spark's JSON reader also accepts the quoted strings "NaN" and "Infinity" as
     numbers; a quoted value is a string, so such a field is set back to null.
-    The regular expression only runs for the rare non-finite values.
+    The regular expression only runs for the rare non-finite values.  Prefer
+    ``with_payload`` on DataFrames: it evaluates the parse once per row.
     """
     parsed = F.from_json(text, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})
-    fields = []
-    for name in PAYLOAD_FIELDS:
-        value = parsed.getField(name)
-        quoted = text.rlike('"' + _json_regex_literal(name) + '"\\s*:\\s*"')
-        non_finite = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
-        fields.append(F.when(non_finite & quoted, F.lit(None).cast("double")).otherwise(value).alias(name))
-    return F.struct(*fields)
+    return F.struct(*[_unquoted(parsed.getField(n), text, n).alias(n) for n in PAYLOAD_FIELDS])
 
 
 def with_payload(df, value_col: str = "value"):
     """Append the 30 parsed payload fields to a message DataFrame.
 
-    ``inline(array(struct))`` is a generator, which Catalyst does not inline
-    into later filters and projections, so the plan keeps a single JSON parse
-    however many fields are used downstream.
+    The text and the parsed struct are projected once; the fields are then
+    produced by ``inline(array(struct))``, a generator, which Catalyst does not
+    inline into later filters and projections.  The plan therefore holds one
+    JSON parse per row however many fields are used downstream.
     """
-    parsed = parse_payload(decode_payload(F.col(value_col)))
-    return df.select("*", F.inline(F.array(parsed)))
+    text = decode_payload(F.col(value_col))
+    staged = df.select("*", text.alias("_text")).select(
+        "*", F.from_json(F.col("_text"), PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"}).alias("_json")
+    )
+    fields = [_unquoted(F.col(f"_json.{n}"), F.col("_text"), n).alias(n) for n in PAYLOAD_FIELDS]
+    return staged.select(*[F.col(c) for c in df.columns], F.inline(F.array(F.struct(*fields))))
 
 
 def outcome(value: Column, amount: Column, fields: list[Column]) -> Column:

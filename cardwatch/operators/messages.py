@@ -53,6 +53,23 @@ def scored_messages(log: DataFrame, forest: forest_fn.Forest) -> DataFrame:
     return score_parsed(parse_messages(log), forest)
 
 
+def classify_and_score(parsed: DataFrame, forest: forest_fn.Forest) -> DataFrame:
+    """Every message with ``valid``; valid ones also get a probability and a prediction.
+
+    Invalid messages keep null scores, so one pass serves reports that count
+    all messages next to alerts.
+    """
+    valid = is_scorable(F.col("Amount"))
+    filled = fill_features(parsed.withColumn("valid", valid))
+    scored = forest_fn.score(filled, forest)
+    return scored.withColumns(
+        {
+            "fraud_probability": F.when(F.col("valid"), F.col("fraud_probability")),
+            "prediction": F.when(F.col("valid"), F.col("prediction")),
+        }
+    )
+
+
 def distinct_messages(log: DataFrame) -> DataFrame:
     """One row per message identity (topic, partition, offset); exact repeats removed."""
     return log.dropDuplicates(list(MESSAGE_KEY))
