@@ -105,3 +105,62 @@ def fill_features(df, columns=V_COLUMNS):
 def terminal(key: Column) -> Column:
     """Message key as terminal id text (null key stays null)."""
     return key.cast("string")
+
+
+def json_number(column: Column) -> Column:
+    """A double as a JSON number token: null, NaN, Infinity, -Infinity, or its shortest exact text.
+
+    Spark's ``to_json`` writes non-finite doubles as quoted strings, which
+    readers take for text; producers and the parser here use the bare tokens.
+    Casting a double to a string gives the shortest text that reads back to
+    the same double.
+    """
+    inf = float("inf")
+    return (
+        F.when(column.isNull(), F.lit("null"))
+        .when(F.isnan(column), F.lit("NaN"))
+        .when(column == F.lit(inf), F.lit("Infinity"))
+        .when(column == F.lit(-inf), F.lit("-Infinity"))
+        .otherwise(column.cast("double").cast("string"))
+    )
+
+
+def json_integer(column: Column) -> Column:
+    """An integer column as a JSON number token (null stays null)."""
+    return F.coalesce(column.cast("long").cast("string"), F.lit("null"))
+
+
+def json_object(fields: list[tuple[str, Column]]) -> Column:
+    """UTF-8 bytes of one JSON object from (name, already-encoded JSON token) pairs, in order."""
+    parts = [F.concat(F.lit(f'"{name}": '), token) for name, token in fields]
+    return F.encode(F.concat(F.lit("{"), F.concat_ws(", ", *parts), F.lit("}")), "UTF-8")
+
+
+def json_text(column: Column) -> Column:
+    """A string as a quoted JSON string (backslashes, quotes and control characters escaped)."""
+    return F.to_json(F.array(column)).substr(F.lit(2), F.length(F.to_json(F.array(column))) - F.lit(2))
+
+
+def encode_payload(extra: list[tuple[str, Column]] | None = None) -> Column:
+    """The transaction payload of a row (Time, V1..V28, Amount, then ``extra``) as UTF-8 JSON bytes."""
+    fields = [(name, json_number(F.col(name))) for name in PAYLOAD_FIELDS]
+    return json_object(fields + list(extra or []))
+
+
+def parse_object(df, schema: T.StructType, value_col: str = "value"):
+    """Append the fields of ``schema`` parsed from a JSON-object value, one parse per row.
+
+    Same rules as the payload fields: a quoted value is text, so a double
+    field holding a quoted NaN or Infinity is null.
+    """
+    text = decode_payload(F.col(value_col))
+    staged = df.select("*", text.alias("_text")).select(
+        "*", F.from_json(F.col("_text"), schema, {"mode": "PERMISSIVE"}).alias("_json")
+    )
+    fields = []
+    for f in schema.fields:
+        value = F.col(f"_json.`{f.name}`")
+        if isinstance(f.dataType, T.DoubleType):
+            value = _unquoted(value, F.col("_text"), f.name)
+        fields.append(value.alias(f.name))
+    return staged.select(*[F.col(c) for c in df.columns], F.inline(F.array(F.struct(*fields))))
