@@ -45,6 +45,10 @@ class MissingModelError(RuntimeError):
     """Nothing usable exists at the model location."""
 
 
+class AmbiguousModelError(IncompleteModelError):
+    """A tree holds the same node id twice with different contents, so no path is defined."""
+
+
 @dataclass(frozen=True)
 class Node:
     node_id: int
@@ -114,6 +118,16 @@ class Forest:
         return out
 
 
+# Probabilities are means of 20 leaf fractions; equal means can differ in the
+# last bits by summation order, so ranking compares them at 12 decimals.
+TIE_DECIMALS = 12
+
+
+def tie_key(probability: Column) -> Column:
+    """The probability as ranked: values within about 1e-12 compare equal."""
+    return F.round(probability, TIE_DECIMALS)
+
+
 def prediction(probability: Column) -> Column:
     return F.when(probability > F.lit(0.5 + DECISION_MARGIN), F.lit(1.0)).otherwise(F.lit(0.0))
 
@@ -125,8 +139,9 @@ def feature_columns(names=FEATURES) -> list[Column]:
 def load_forest(nodes: DataFrame, max_nodes: int = MAX_NODES) -> Forest:
     """Read a node table to the driver (bounded) and check that every tree is whole.
 
-    Raises ``MissingModelError`` for an empty table and ``IncompleteModelError``
-    when a tree lacks its root or a child node, or a leaf lacks class counts.
+    Raises ``MissingModelError`` for an empty table, ``IncompleteModelError``
+    when a tree lacks its root or a child node, or a leaf lacks class counts,
+    and ``AmbiguousModelError`` when a node id repeats with other contents.
     """
     rows = (
         nodes.select(
@@ -150,7 +165,11 @@ def load_forest(nodes: DataFrame, max_nodes: int = MAX_NODES) -> Forest:
         stats = list(r.stats or [])
         total = float(sum(stats)) if stats else 0.0
         fraud = (stats[1] / total) if len(stats) >= 2 and total > 0 else None
-        trees.setdefault(r.tree, {})[r.id] = Node(r.id, r.left, r.right, r.feature, r.threshold, fraud, total)
+        node = Node(r.id, r.left, r.right, r.feature, r.threshold, fraud, total)
+        tree = trees.setdefault(r.tree, {})
+        if r.id in tree and tree[r.id] != node:
+            raise AmbiguousModelError(f"tree {r.tree} holds node {r.id} twice with different contents")
+        tree[r.id] = node
     for tree_id, tree in trees.items():
         if 0 not in tree:
             raise IncompleteModelError(f"tree {tree_id} has no root node")

@@ -72,3 +72,18 @@ def assert_assemblable(df: DataFrame, names: Iterable[str] = FEATURES) -> Column
     arr = feature_array(names)
     bad = F.exists(arr, lambda x: x.isNull() | F.isnan(x))
     return F.when(bad, F.raise_error(F.lit("null or NaN feature value reaches assembly"))).otherwise(arr)
+
+
+def missing_columns_report(spark, tables: dict, required: Iterable[str] = REQUIRED_COLUMNS):
+    """(variant, position, name) for every required column each named table lacks.
+
+    Uses the tables' schemas only, so no data is read; ``position`` is the
+    1-based place of the name in the required order.
+    """
+    order = list(required)
+    rows = [
+        (variant, order.index(name) + 1, name)
+        for variant, df in tables.items()
+        for name in missing_columns(df.columns, order)
+    ]
+    return spark.createDataFrame(rows, "variant string, position int, name string")

@@ -35,7 +35,7 @@ def score_labelled_batch(spark: SparkSession, tables: str) -> DataFrame:
 def frozen_forest_auc(spark: SparkSession, tables: str) -> DataFrame:
     """Exact AUC of the frozen forest on the clean labelled rows (repeats count each time)."""
     scored = labelled_scores(spark, tables).select(
-        F.lit(0).alias("g"), F.col("fraud_probability").alias("score"), F.col("Class").alias("label")
+        F.lit(0).alias("g"), forest_fn.tie_key(F.col("fraud_probability")).alias("score"), F.col("Class").alias("label")
     )
     auc = exact_auc(scored, ["g"])
     return auc.select(
@@ -116,3 +116,73 @@ def feature_importance(nodes: DataFrame, spark: SparkSession) -> DataFrame:
 def frozen_forest_feature_importance(spark: SparkSession, tables: str) -> DataFrame:
     """Importance of each of the 29 features in the frozen forest."""
     return feature_importance(_nodes(spark, tables), spark)
+
+
+# DuckDB SQL over the same tables, stating what the forest reports return.
+_FEATURE_LIST = "[" + ", ".join(FEATURES) + "]"
+_CLEAN = " AND ".join(
+    [f"{c} IS NOT NULL AND NOT isnan({c})" for c in ("Time",) + FEATURES] + ["Class IS NOT NULL"]
+)
+
+_NODES_SQL = """
+n AS (
+  SELECT treeID AS tree, nodeData.id AS id, nodeData.leftChild AS l, nodeData.rightChild AS r,
+         nodeData.split.featureIndex AS f, nodeData.split.leftCategoriesOrThreshold[1] AS thr,
+         nodeData.impurityStats[2] / (nodeData.impurityStats[1] + nodeData.impurityStats[2]) AS leaf_p,
+         nodeData.gain AS gain, nodeData.rawCount AS raw_count
+  FROM forest_nodes)
+"""
+
+_WALK_SQL = f"""
+WITH RECURSIVE {_NODES_SQL},
+x AS (SELECT row_id, Class, {_FEATURE_LIST} AS feats FROM labelled_txns WHERE {_CLEAN}),
+walk AS (
+  SELECT x.row_id, n.tree, n.id, x.feats FROM x JOIN n ON n.id = 0
+  UNION ALL
+  SELECT w.row_id, w.tree, CASE WHEN w.feats[n.f + 1] <= n.thr THEN n.l ELSE n.r END, w.feats
+  FROM walk w JOIN n ON n.tree = w.tree AND n.id = w.id WHERE n.l >= 0),
+leaf AS (SELECT w.row_id, sum(n.leaf_p) AS raw_fraud, count(*) AS trees
+         FROM walk w JOIN n ON n.tree = w.tree AND n.id = w.id WHERE n.l < 0 GROUP BY w.row_id),
+s AS (SELECT x.row_id, raw_fraud / trees AS fraud_probability, raw_fraud,
+             CASE WHEN raw_fraud / trees > 0.5 + 1e-12 THEN 1.0 ELSE 0.0 END AS prediction, x.Class
+      FROM leaf JOIN x USING (row_id))
+"""
+
+SCORE_LABELLED_BATCH_SQL = _WALK_SQL + "SELECT row_id, fraud_probability, raw_fraud, prediction, Class FROM s"
+
+FROZEN_FOREST_CONFUSION_SQL = _WALK_SQL + "SELECT Class, prediction, count(*) AS rows FROM s GROUP BY Class, prediction"
+
+FROZEN_FOREST_AUC_SQL = _WALK_SQL + """,
+c AS (SELECT round(fraud_probability, 12) AS p, count(*) FILTER (WHERE Class = 1)::DOUBLE AS pos,
+             count(*) FILTER (WHERE Class = 0)::DOUBLE AS neg FROM s GROUP BY 1),
+w AS (SELECT *, coalesce(sum(neg) OVER (ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM c)
+SELECT (sum(pos) + sum(neg))::BIGINT AS rows, sum(pos)::BIGINT AS positives,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + neg / 2)) / (sum(pos) * sum(neg)) END AS auc
+FROM w
+"""
+
+FROZEN_FOREST_FEATURE_IMPORTANCE_SQL = f"""
+WITH {_NODES_SQL},
+t AS (SELECT tree, f, sum(gain * raw_count) AS w FROM n WHERE l >= 0 GROUP BY tree, f),
+s AS (SELECT tree, f, w / sum(w) OVER (PARTITION BY tree) AS share FROM t),
+imp AS (SELECT f, sum(share) AS v FROM s GROUP BY f),
+idx AS (SELECT range::INTEGER AS f FROM range(29))
+SELECT idx.f AS feature_index, CASE WHEN idx.f < 28 THEN 'V' || (idx.f + 1) ELSE 'Amount' END AS feature_name,
+       coalesce(imp.v, 0) / (SELECT sum(v) FROM imp) AS importance
+FROM idx LEFT JOIN imp USING (f)
+"""
+
+FOREST_STRUCTURE_SUMMARY_SQL = f"""
+WITH RECURSIVE {_NODES_SQL},
+d AS (
+  SELECT tree, id, 0 AS depth FROM n WHERE id = 0
+  UNION ALL
+  SELECT d.tree, c.child, d.depth + 1 FROM d JOIN n ON n.tree = d.tree AND n.id = d.id,
+       LATERAL (SELECT unnest([n.l, n.r]) AS child) c WHERE n.l >= 0)
+SELECT n.tree AS treeID, count(*) AS nodes, count(*) FILTER (WHERE n.l < 0) AS leaves,
+       (SELECT max(depth) FROM d WHERE d.tree = n.tree)::INTEGER AS depth,
+       count(DISTINCT n.f) FILTER (WHERE n.l >= 0) AS features,
+       coalesce(max(n.f) FILTER (WHERE n.id = 0 AND n.l >= 0), -1)::INTEGER AS root_feature,
+       max(n.thr) FILTER (WHERE n.id = 0 AND n.l >= 0) AS root_threshold
+FROM n GROUP BY n.tree
+"""

@@ -215,3 +215,67 @@ def train_stream_drift(spark: SparkSession, tables: str) -> DataFrame:
         F.col("miss").alias("stream_missing_share"),
         ((F.col("sm") - F.col("tm")) / F.col("ts")).alias("shift"),
     )
+
+
+
+
+# DuckDB SQL over the same tables, stating what the reports return.
+_V_LIST = ", ".join(FEATURES[:-1])
+_COMPLETE = " AND ".join(
+    [f"{c} IS NOT NULL AND NOT isnan({c})" for c in TRAINING_COLUMNS if c != LABEL] + [f"{LABEL} IS NOT NULL"]
+)
+
+DROP_INCOMPLETE_ROWS_SQL = f"""
+SELECT row_id, Time, {_V_LIST}, Amount, Class FROM labelled_txns WHERE {_COMPLETE}
+"""
+
+CLASS_BALANCE_SQL = f"""
+SELECT Class, count(*) AS rows, count(*) FILTER (WHERE {_COMPLETE}) AS clean_rows,
+       count(*)::DOUBLE / sum(count(*)) OVER () AS share
+FROM labelled_txns GROUP BY Class
+"""
+
+
+def _profile_sql(c: str) -> str:
+    f = f"FILTER (WHERE isfinite({c}))"
+    return (
+        f"SELECT '{c}' AS \"column\", count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+        f"count(*) FILTER (WHERE isnan({c})) AS nans, count(*) FILTER (WHERE isinf({c})) AS infinities, "
+        f"count(*) {f} AS finite, avg({c}) {f} AS mean, stddev_samp({c}) {f} AS stddev, "
+        f"min({c}) {f} AS min, max({c}) {f} AS max FROM labelled_txns"
+    )
+
+
+FEATURE_SUMMARY_STATS_SQL = "\nUNION ALL\n".join(_profile_sql(c) for c in PROFILE_COLUMNS)
+
+AMOUNT_DISTRIBUTION_BY_CLASS_SQL = """
+WITH b AS (
+  SELECT Class, Amount,
+         CASE WHEN Amount IS NULL OR isnan(Amount) THEN 'missing' WHEN Amount < 0 THEN '<0' WHEN Amount = 0 THEN '0'
+              WHEN Amount <= 1 THEN '(0,1]' WHEN Amount <= 10 THEN '(1,10]' WHEN Amount <= 100 THEN '(10,100]'
+              WHEN Amount <= 1000 THEN '(100,1000]' WHEN Amount <= 10000 THEN '(1000,10000]' ELSE '>10000' END AS band
+  FROM labelled_txns)
+SELECT Class, band, count(*) AS rows, CASE WHEN band <> 'missing' THEN sum(Amount) END AS total_amount
+FROM b GROUP BY Class, band
+"""
+
+DUPLICATE_TRAINING_RECORDS_SQL = f"""
+SELECT min(row_id) AS first_row_id, count(*) AS copies, list_sort(list(row_id)) AS row_ids, Class
+FROM labelled_txns GROUP BY Time, {_V_LIST}, Amount, Class HAVING count(*) >= 2
+"""
+
+
+def _corr_cell_sql(a: str, b: str) -> str:
+    value = "1.0" if a == b else f"corr({a}, {b})"
+    return (
+        f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, "
+        f"CASE WHEN var_samp({a}) > 0 AND var_samp({b}) > 0 THEN {value} END AS corr FROM k"
+    )
+
+
+FEATURE_CORRELATION_MATRIX_SQL = (
+    f"WITH k AS (SELECT * FROM labelled_txns WHERE {_COMPLETE} AND "
+    + " AND ".join(f"isfinite({c})" for c in FEATURES)
+    + ")\n"
+    + "\nUNION ALL\n".join(_corr_cell_sql(a, b) for a in FEATURES for b in FEATURES)
+)

@@ -58,11 +58,6 @@ def fill_missing_features(spark: SparkSession, tables: str) -> DataFrame:
     return fill_features(parsed_log(spark, tables)).select("topic", "partition", "offset", *PAYLOAD_FIELDS)
 
 
-def quarantine_batch(spark: SparkSession, tables: str) -> DataFrame:
-    """Unscorable messages with raw bytes and reason (bounded-table form of the quarantine)."""
-    return msg.quarantine_rows(parsed_log(spark, tables))
-
-
 def payload_validity_report(spark: SparkSession, tables: str) -> DataFrame:
     """Messages and distinct offsets per partition, hour and payload outcome."""
     rows = msg.with_outcome(parsed_log(spark, tables))
@@ -262,22 +257,6 @@ def alert_rate_by_terminal(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def alerts_per_minute_batch(spark: SparkSession, tables: str) -> DataFrame:
-    """Messages, valid payloads and alerts per minute of message time (bounded-table form)."""
-    rows = scored_log(spark, tables)
-    return rows.groupBy(minute_utc(F.col("timestamp")).alias("window_start")).agg(*window_counts())
-
-
-def window_counts():
-    alert = F.col("prediction") == 1.0
-    return [
-        F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(F.col("valid"), 1)).alias("valid"),
-        F.count(F.when(alert, 1)).alias("alerts"),
-        F.coalesce(F.sum(F.when(alert, F.col("Amount"))), F.lit(0.0)).alias("alert_amount"),
-    ]
-
-
 def terminal_alert_bursts(spark: SparkSession, tables: str, min_alerts: int = 3) -> DataFrame:
     """Terminals with at least ``min_alerts`` alerts in one ten-minute window."""
     rows = scored_log(spark, tables, distinct=True).where(F.col("key").isNotNull() & (F.col("prediction") == 1.0))
@@ -309,7 +288,7 @@ def threshold_for_alert_budget(spark: SparkSession, tables: str, budgets=(0.001,
 def top_risk_messages(spark: SparkSession, tables: str, k: int = 100) -> DataFrame:
     """The k valid messages with the highest fraud probability."""
     rows = scored_log(spark, tables, distinct=True).where(F.col("valid"))
-    order = [F.col("fraud_probability").desc(), F.col("partition").asc(), F.col("offset").asc()]
+    order = [forest_fn.tie_key(F.col("fraud_probability")).desc(), F.col("partition").asc(), F.col("offset").asc()]
     top = rows.orderBy(*order).limit(k)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
@@ -345,3 +324,34 @@ def leaf_assignments(spark: SparkSession, tables: str) -> DataFrame:
     reached = forest_fn.leaf_ids(rows, forest).select("partition", "offset", F.posexplode("leaf_ids").alias("pos", "leaf_id"))
     joined = reached.join(F.broadcast(leaves), ["pos", "leaf_id"])
     return joined.select("partition", "offset", "tree_id", "leaf_id", "depth", "leaf_fraud")
+
+
+# DuckDB SQL over the same tables, stating what the structural reports return.
+DEDUPE_RETRIED_MESSAGES_SQL = """
+WITH g AS (
+  SELECT *, count(*) OVER (PARTITION BY key, value) AS copies,
+         row_number() OVER (PARTITION BY key, value ORDER BY partition, "offset") AS rn
+  FROM txn_messages)
+SELECT topic, partition, "offset", key, value, timestamp, copies FROM g WHERE rn = 1
+"""
+
+OFFSET_GAP_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT topic, partition, "offset" FROM txn_messages),
+p AS (SELECT *, lag("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS prev FROM d)
+SELECT topic, partition, prev AS after_offset, "offset" AS before_offset, "offset" - prev - 1 AS missing
+FROM p WHERE prev IS NOT NULL AND "offset" - prev > 1
+"""
+
+PARTITION_THROUGHPUT_SQL = """
+SELECT partition, date_trunc('hour', timestamp) AS hour, count(*) AS messages,
+       count(DISTINCT "offset") AS distinct_offsets, min("offset") AS min_offset, max("offset") AS max_offset,
+       sum(coalesce(octet_length(value), 0))::BIGINT AS bytes
+FROM txn_messages GROUP BY partition, hour
+"""
+
+TOP_TERMINALS_BY_VOLUME_SQL = """
+WITH c AS (SELECT decode(key) AS terminal, count(*) AS messages FROM txn_messages WHERE key IS NOT NULL GROUP BY key),
+r AS (SELECT *, row_number() OVER (ORDER BY messages DESC, terminal) AS rank FROM c)
+SELECT rank::INTEGER AS rank, terminal, messages, messages::DOUBLE / (SELECT count(*) FROM txn_messages) AS share
+FROM r WHERE rank <= 20
+"""
