@@ -33,14 +33,14 @@ def score_counts(df: DataFrame, group: Sequence[str], score: str, label: str, we
     )
 
 
-def cumulative(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+def cumulative(counts: DataFrame, group: Sequence[str], bounds_by: Sequence[str] | None = None) -> DataFrame:
     """Counts plus ``p_before``/``n_before`` (lower scores) and group totals."""
-    return running_totals(counts, group, "score", ["p", "n"])
+    return running_totals(counts, group, "score", ["p", "n"], bounds_by=bounds_by)
 
 
-def auc_from_counts(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+def auc_from_counts(counts: DataFrame, group: Sequence[str], bounds_by: Sequence[str] | None = None) -> DataFrame:
     """Exact AUC per group from per-score counts: positives, negatives, auc."""
-    cum = cumulative(counts, group)
+    cum = cumulative(counts, group, bounds_by)
     pairs = F.col("p").cast("double") * (F.col("n_before").cast("double") + F.col("n").cast("double") / 2.0)
     agg = cum.groupBy(*group).agg(
         F.sum("p").cast("long").alias("positives"),

@@ -132,7 +132,7 @@ def bootstrap_auc_interval(spark: SparkSession, tables: str, resamples: int = BO
     weight = poisson(F.col("c").cast("double"), uniform(key, seed, "boot-a"), uniform(key, seed, "boot-b"))
     weighted = draws.withColumn("w", weight).where(F.col("w") > 0)
     per_resample = ranking.auc_from_counts(
-        ranking.score_counts(weighted, ["model_id", "r"], "score", "label", F.col("w")), ["model_id", "r"]
+        ranking.score_counts(weighted, ["model_id", "r"], "score", "label", F.col("w")), ["model_id", "r"], GROUP
     ).where(F.col("auc").isNotNull())
     interval = per_resample.groupBy("model_id").agg(
         F.percentile(F.col("auc"), F.array(F.lit(0.025), F.lit(0.975))).alias("_q")

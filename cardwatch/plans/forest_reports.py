@@ -18,7 +18,7 @@ MAX_TREE_DEPTH = 64
 
 
 def frozen_forest(spark: SparkSession, tables: str) -> forest_fn.Forest:
-    return forest_fn.load_forest(read_table(spark, tables, "forest_nodes"))
+    return forest_fn.load_forest(read_table(spark, tables, "forest_nodes", spread_small=False))
 
 
 def labelled_scores(spark: SparkSession, tables: str) -> DataFrame:

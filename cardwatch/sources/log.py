@@ -19,6 +19,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwatch.sources.tables import spread
+
 
 @dataclass(frozen=True)
 class KafkaLog:
@@ -59,7 +61,7 @@ def read_log_stream(spark: SparkSession, location: LogLocation) -> DataFrame:
         if location.max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", location.max_offsets_per_trigger)
         return reader.load().select(*_KAFKA_COLUMNS)
-    schema = read_log_batch(spark, location).schema
+    schema = spark.read.option("pathGlobFilter", location.glob).parquet(location.folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", location.glob)
     if location.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", location.max_files_per_trigger)
@@ -79,4 +81,5 @@ def read_log_batch(spark: SparkSession, location: LogLocation) -> DataFrame:
             .load()
             .select(*_KAFKA_COLUMNS)
         )
-    return spark.read.option("pathGlobFilter", location.glob).parquet(location.folder).select(*_KAFKA_COLUMNS)
+    rows = spark.read.option("pathGlobFilter", location.glob).parquet(location.folder).select(*_KAFKA_COLUMNS)
+    return spread(rows)

@@ -9,6 +9,21 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """``df``, or a round-robin repartition of it when its scan has fewer partitions than the session has cores.
+
+    A table stored as one large Parquet row group scans as one task, which
+    leaves the cores idle through CPU-heavy narrow stages (JSON parsing,
+    forest scoring).  A table of many files already has enough partitions,
+    and then nothing changes and nothing is shuffled.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, base: str, name: str, spread_small: bool = True) -> DataFrame:
     """Read table ``name`` stored as ``<base>/<name>.parquet``."""
-    return spark.read.parquet(table_path(base, name))
+    df = spark.read.parquet(table_path(base, name))
+    return spread(df) if spread_small else df
