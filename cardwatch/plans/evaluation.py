@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.functions.sampling import poisson
 from cardwatch.functions.uniform import uniform
 from cardwatch.operators import ranking
 from cardwatch.sources.tables import read_table
@@ -94,27 +95,6 @@ def auc_by_amount_band(spark: SparkSession, tables: str) -> DataFrame:
     return ranking.exact_auc(rows, ["model_id", "band"])
 
 
-def poisson(mean: Column, u1: Column, u2: Column) -> Column:
-    """A Poisson(mean) draw from two uniforms: inverse CDF up to mean 50, normal beyond."""
-    terms = F.sequence(F.lit(1), (mean + F.sqrt(mean) * 10 + 10).cast("int"))
-    start = F.struct(
-        F.exp(-mean).alias("pmf"),
-        F.exp(-mean).alias("cdf"),
-        F.when(u1 < F.exp(-mean), F.lit(0)).otherwise(F.lit(-1)).alias("k"),
-    )
-
-    def step(acc, i):
-        pmf = acc["pmf"] * mean / i
-        cdf = acc["cdf"] + pmf
-        k = F.when((acc["k"] < 0) & (u1 < cdf), i).otherwise(acc["k"])
-        return F.struct(pmf.alias("pmf"), cdf.alias("cdf"), k.alias("k"))
-
-    inverse = F.aggregate(terms, start, step, lambda acc: F.when(acc["k"] < 0, F.size(terms)).otherwise(acc["k"]))
-    z = F.sqrt(-2 * F.log(F.greatest(u1, F.lit(1e-300)))) * F.cos(2 * 3.141592653589793 * u2)
-    normal = F.greatest(F.round(mean + F.sqrt(mean) * z), F.lit(0)).cast("int")
-    return F.when(mean <= 50, inverse).otherwise(normal).cast("long")
-
-
 def bootstrap_auc_interval(spark: SparkSession, tables: str, resamples: int = BOOTSTRAP_RESAMPLES, seed: int = 42) -> DataFrame:
     """AUC of each run with a 95% bootstrap interval.
 
@@ -129,7 +109,7 @@ def bootstrap_auc_interval(spark: SparkSession, tables: str, resamples: int = BO
     counts = rows.groupBy("model_id", "score", "label").agg(F.count(F.lit(1)).alias("c"))
     draws = counts.withColumn("r", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))))
     key = F.concat_ws("|", "model_id", F.col("score").cast("string"), F.col("label").cast("string"), F.col("r").cast("string"))
-    weight = poisson(F.col("c").cast("double"), uniform(key, seed, "boot-a"), uniform(key, seed, "boot-b"))
+    weight = poisson(F.col("c"), uniform(key, seed, "boot-a"), uniform(key, seed, "boot-b"))
     weighted = draws.withColumn("w", weight).where(F.col("w") > 0)
     per_resample = ranking.auc_from_counts(
         ranking.score_counts(weighted, ["model_id", "r"], "score", "label", F.col("w")), ["model_id", "r"], GROUP
