@@ -137,10 +137,28 @@ def idempotent_score_sink(spark: SparkSession, tables: str, replays: int = 2) ->
 
 # Bounded jobs over the log -----------------------------------------------------
 
+def cluster_by_hour(log: DataFrame) -> DataFrame:
+    """``log`` with ``hour``; a scan narrower than the session's cores is range-split on
+    (hour, partition, offset) so that each task holds a few consecutive hours.
+
+    A round-robin split would hand every hour to every task, and the
+    hour-partitioned write would then make (tasks x hours) small files.  The
+    range bounds come from a sample of the envelope columns only, and a
+    large hour is cut between tasks on its offsets rather than kept whole in
+    one.  A scan of many files (the archive at scale, written in time order)
+    keeps its splits and is not shuffled.
+    """
+    with_hour = log.withColumn("hour", hour_utc(F.col("timestamp")))
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    if log.rdd.getNumPartitions() < cores:
+        return with_hour.repartitionByRange(cores, "hour", "partition", "offset")
+    return with_hour
+
+
 def backfill_scores(spark: SparkSession, log: DataFrame, forest: forest_fn.Forest, target: str) -> None:
     """Score a bounded log into ``target``, partitioned by hour, replacing only the hours present."""
-    hours = msg.scored_messages(log, forest).select(
-        *scoring.SCORE_COLUMNS[:3], hour_utc(F.col("timestamp")).alias("hour"), *scoring.SCORE_COLUMNS[3:]
+    hours = msg.scored_messages(cluster_by_hour(log), forest).select(
+        *scoring.SCORE_COLUMNS[:3], "hour", *scoring.SCORE_COLUMNS[3:]
     )
     (
         hours.write.mode("overwrite")
@@ -153,7 +171,8 @@ def backfill_scores(spark: SparkSession, log: DataFrame, forest: forest_fn.Fores
 def backfill_scores_batch(spark: SparkSession, tables: str) -> DataFrame:
     """Re-score the archived log as a batch into an hour-partitioned table and read it back."""
     target = run_dir(spark, "backfill") + "/scores"
-    backfill_scores(spark, read_log_batch(spark, table_log(tables)), frozen_forest(spark, tables), target)
+    log = read_log_batch(spark, table_log(tables), spread_small=False)
+    backfill_scores(spark, log, frozen_forest(spark, tables), target)
     out = spark.read.parquet(target)
     return out.select(*scoring.SCORE_COLUMNS[:3], "hour", *scoring.SCORE_COLUMNS[3:])
 

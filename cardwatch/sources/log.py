@@ -7,10 +7,15 @@ topic, partition, offset, timestamp, timestampType):
   checkpoint is new; an existing checkpoint continues where it stopped.
   ``fail_on_data_loss=False`` (the default) lets the query continue past
   offsets the broker has already deleted, which skips those messages; set it
-  to True to stop instead.
+  to True to stop instead.  Each batch is split into at least as many tasks
+  as the session has cores (``minPartitions``), however few topic partitions
+  there are.
 * ``ArchivedLog``: the log archived as Parquet files under one folder, for
   backfills, replays and tests.  A stream over it takes the files present,
-  ``max_files_per_trigger`` at a time.
+  ``max_files_per_trigger`` at a time.  An archive that scans as fewer tasks
+  than the session has cores (a few large files) is spread round-robin
+  first, because parsing and scoring are CPU-bound narrow stages; an archive
+  of many files is read as it is, with no shuffle.
 """
 
 from __future__ import annotations
@@ -60,16 +65,25 @@ def read_log_stream(spark: SparkSession, location: LogLocation) -> DataFrame:
         )
         if location.max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", location.max_offsets_per_trigger)
+        reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
         return reader.load().select(*_KAFKA_COLUMNS)
-    schema = spark.read.option("pathGlobFilter", location.glob).parquet(location.folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", location.glob)
+    archive = spark.read.option("pathGlobFilter", location.glob).parquet(location.folder)
+    reader = spark.readStream.schema(archive.schema).option("pathGlobFilter", location.glob)
     if location.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", location.max_files_per_trigger)
-    return reader.parquet(location.folder).select(*_KAFKA_COLUMNS)
+    stream = reader.parquet(location.folder).select(*_KAFKA_COLUMNS)
+    cores = spark.sparkContext.defaultParallelism
+    if archive.rdd.getNumPartitions() < cores:
+        return stream.repartition(cores)
+    return stream
 
 
-def read_log_batch(spark: SparkSession, location: LogLocation) -> DataFrame:
-    """The log as a bounded DataFrame (for Kafka: every offset currently retained)."""
+def read_log_batch(spark: SparkSession, location: LogLocation, spread_small: bool = True) -> DataFrame:
+    """The log as a bounded DataFrame (for Kafka: every offset currently retained).
+
+    ``spread_small=False`` leaves a narrow archive scan as it is, for callers
+    that repartition the log themselves.
+    """
     if isinstance(location, KafkaLog):
         return (
             spark.read.format("kafka")
@@ -82,4 +96,4 @@ def read_log_batch(spark: SparkSession, location: LogLocation) -> DataFrame:
             .select(*_KAFKA_COLUMNS)
         )
     rows = spark.read.option("pathGlobFilter", location.glob).parquet(location.folder).select(*_KAFKA_COLUMNS)
-    return spread(rows)
+    return spread(rows) if spread_small else rows

@@ -20,6 +20,29 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
+def run_available_together(writers) -> list[StreamingQuery]:
+    """Start every writer on what is available now, wait for all, and raise the first error.
+
+    Independent queries (each with its own checkpoint) share the cores
+    instead of queueing behind one another.
+    """
+    queries = []
+    try:
+        for writer in writers:
+            queries.append(writer.trigger(availableNow=True).start())
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
+    for query in queries:
+        error = query.exception()
+        if error is not None:
+            raise error
+    return queries
+
+
 def committed_batches(query: StreamingQuery) -> int:
     """Micro-batches that completed, as seen in the query's progress reports."""
     return sum(1 for p in query.recentProgress if p.get("numInputRows") is not None)

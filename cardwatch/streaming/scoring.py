@@ -22,7 +22,7 @@ from cardwatch.functions import forest as forest_fn
 from cardwatch.functions.payload import is_scorable, terminal
 from cardwatch.operators import messages as msg
 from cardwatch.sources.log import LogLocation, read_log_stream
-from cardwatch.streaming.runner import run_available
+from cardwatch.streaming.runner import run_available, run_available_together
 from cardwatch.streaming.upsert import VersionedTable
 
 SCORE_COLUMNS = ("topic", "partition", "offset", "Time", "Amount", "fraud_probability", "prediction")
@@ -121,9 +121,8 @@ def scoring_writers(spark: SparkSession, log: LogLocation, forest: forest_fn.For
 
 def run_scoring(spark: SparkSession, log: LogLocation, forest: forest_fn.Forest, scores: SinkPaths,
                 quarantine: SinkPaths) -> None:
-    """Score everything available in the log now, then stop (both sinks)."""
-    for writer in scoring_writers(spark, log, forest, scores, quarantine):
-        run_available(writer)
+    """Score everything available in the log now, then stop (both sinks, run side by side)."""
+    run_available_together(scoring_writers(spark, log, forest, scores, quarantine))
 
 
 def run_alerts(spark: SparkSession, log: LogLocation, forest: forest_fn.Forest, alerts: SinkPaths) -> None:
