@@ -24,6 +24,8 @@ from cardwatch.plans.forest_reports import frozen_forest
 from cardwatch.sources.tables import read_table
 
 SESSION_GAP_SECONDS = 30 * 60
+# Look-back of the terminal velocity features.
+VELOCITY_WINDOW_SECONDS = 60 * 60
 # Width of the time ranges a terminal's messages are split into for ordered scans.
 SCAN_BUCKET_SECONDS = 600
 # Offsets per range when scanning a partition's offsets in order.
@@ -212,6 +214,37 @@ def terminal_sessions(spark: SparkSession, tables: str, gap_seconds: int = SESSI
     )
 
 
+def terminal_velocity_features(spark: SparkSession, tables: str, window_seconds: int = VELOCITY_WINDOW_SECONDS) -> DataFrame:
+    """Per valid message of a known terminal: the terminal's valid messages and their amount total
+    over the preceding ``window_seconds`` of message time, [t - window, t], the message itself and
+    messages at the same instant included.
+
+    These are the usual velocity features of fraud scoring.  Rows are split by
+    (terminal, window-wide time bucket); each row is also copied into the next
+    bucket as context, so one bucket holds every row its own rows' frames can
+    reach.  A range window per bucket then sums exactly, with no running
+    totals to subtract, and a hot terminal is spread over its buckets instead
+    of one task (a bucket holds at most two windows of one terminal).
+    """
+    width = window_seconds * 1_000_000
+    rows = msg.valid_messages(msg.parse_messages(msg.distinct_messages(log(spark, tables)).where(F.col("key").isNotNull())))
+    rows = rows.select(
+        "topic", "partition", "offset", terminal(F.col("key")).alias("terminal"), "timestamp", "Amount",
+        F.unix_micros("timestamp").alias("_t"),
+    )
+    shifted = rows.withColumn("_shift", F.explode(F.array(F.lit(0), F.lit(1))))
+    shifted = shifted.withColumn("_bucket", F.floor(F.col("_t") / F.lit(width)) + F.col("_shift"))
+    frame = Window.partitionBy("terminal", "_bucket").orderBy("_t").rangeBetween(-width, 0)
+    counted = shifted.select(
+        "*",
+        F.count(F.lit(1)).over(frame).alias("txn_count_window"),
+        F.sum("Amount").over(frame).alias("amount_sum_window"),
+    )
+    return counted.where(F.col("_shift") == 0).select(
+        "topic", "partition", "offset", "terminal", "timestamp", "Amount", "txn_count_window", "amount_sum_window"
+    )
+
+
 def distinct_terminals_per_hour_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate distinct terminals per hour (HyperLogLog++, about 1% standard error)."""
     return log(spark, tables).groupBy(hour_utc(F.col("timestamp")).alias("hour")).agg(

@@ -125,3 +125,69 @@ def test_amount_quantiles_within_rank_error(spark, tables):
         for p, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = [i for i, x in enumerate(values, 1) if x == v]
             assert ranks and min(abs(k - p * n) for k in ranks) <= 0.01 * n + 1
+
+
+def velocity_by_brute_force(rows, window_seconds=3600):
+    """(topic, partition, offset) -> (count, amount total) over [t - window, t] of the same terminal."""
+    per = defaultdict(list)
+    for r in rows:
+        if r.key is not None and r.Amount is not None and not math.isnan(r.Amount):
+            per[terminal_of(r.key)].append(r)
+    want = {}
+    for items in per.values():
+        for r in items:
+            reach = [o for o in items if 0 <= (r.timestamp - o.timestamp).total_seconds() <= window_seconds]
+            want[(r.topic, r.partition, r.offset)] = (len(reach), math.fsum(o.Amount for o in reach))
+    return want
+
+
+def assert_velocity(spark, folder):
+    rows = lr.parsed_log(spark, folder).dropDuplicates(["topic", "partition", "offset"]).collect()
+    want = velocity_by_brute_force(rows)
+    got = {(r.topic, r.partition, r.offset): (r.txn_count_window, r.amount_sum_window)
+           for r in lr.terminal_velocity_features(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for k, (n, amount) in want.items():
+        assert got[k][0] == n
+        assert got[k][1] == pytest.approx(amount, rel=1e-9, abs=1e-9)
+
+
+def test_terminal_velocity_features(spark, tables, odd_tables):
+    assert_velocity(spark, tables)
+    assert_velocity(spark, odd_tables)
+
+
+def test_terminal_velocity_edges(spark, tmp_path):
+    """Same-instant ties, the inclusive one-hour edge, copies and unscorable payloads, built by hand."""
+    from datetime import datetime, timedelta, timezone
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    base = datetime(2026, 3, 2, 10, 0, tzinfo=timezone.utc)
+    # Made-up terminals and payloads for the test.
+    rows = [
+        (b"t-1", b'{"Amount": 1.0}', 0, base),
+        (b"t-1", b'{"Amount": 2.0}', 1, base + timedelta(hours=1)),
+        (b"t-1", b'{"Amount": 4.0}', 2, base + timedelta(hours=1)),
+        (b"t-1", b'{"Amount": 8.0}', 3, base + timedelta(hours=2, microseconds=1)),
+        (b"t-1", b'{"Amount": 8.0}', 3, base + timedelta(hours=2, microseconds=1)),
+        (b"t-1", b'{"Amount": NaN}', 4, base + timedelta(hours=2, microseconds=2)),
+        (b"t-1", b"not json", 5, base + timedelta(hours=2, microseconds=3)),
+        (None, b'{"Amount": 16.0}', 6, base + timedelta(hours=2)),
+        (b"t-2", b'{"Amount": 32.0}', 7, base + timedelta(minutes=59)),
+    ]
+    table = pa.table({
+        "key": pa.array([r[0] for r in rows], pa.binary()),
+        "value": pa.array([r[1] for r in rows], pa.binary()),
+        "topic": ["card_txn_events"] * len(rows),
+        "partition": pa.array([0] * len(rows), pa.int32()),
+        "offset": pa.array([r[2] for r in rows], pa.int64()),
+        "timestamp": pa.array([r[3] for r in rows], pa.timestamp("us", tz="UTC")),
+        "timestampType": pa.array([0] * len(rows), pa.int32()),
+    })
+    pq.write_table(table, str(tmp_path / "txn_messages.parquet"))
+    got = {r.offset: (r.txn_count_window, r.amount_sum_window)
+           for r in lr.terminal_velocity_features(spark, str(tmp_path)).collect()}
+    assert got == {0: (1, 1.0), 1: (3, 7.0), 2: (3, 7.0), 3: (1, 8.0), 7: (1, 32.0)}
+    assert_velocity(spark, str(tmp_path))
