@@ -1,4 +1,4 @@
-"""Random draws from given uniforms, for resampling.
+"""Random draws from given uniforms, for resampling, and normal tail probabilities.
 
 The uniforms come from ``uniform.uniform`` (a hash of a key), so a draw
 depends only on its key and seed, never on partitioning or retries.
@@ -6,6 +6,8 @@ depends only on its key and seed, never on partitioning or retries.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -52,3 +54,14 @@ def poisson(mean: Column, u1: Column, u2: Column) -> Column:
     Arrow-batched numpy, one vectorised pass per batch.
     """
     return F.pandas_udf(_poisson, "long")(mean.cast("double"), u1, u2)
+
+
+def _two_sided_normal_p(z: pd.Series) -> pd.Series:
+    values = z.to_numpy(dtype="float64")
+    return pd.Series([math.erfc(abs(v) / math.sqrt(2.0)) if not math.isnan(v) else float("nan") for v in values])
+
+
+def two_sided_normal_p(z: Column) -> Column:
+    """P(|Z| >= |z|) for a standard normal Z; null stays null."""
+    p = F.pandas_udf(_two_sided_normal_p, "double")(F.coalesce(z.cast("double"), F.lit(float("nan"))))
+    return F.when(z.isNotNull(), p)

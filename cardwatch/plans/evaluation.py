@@ -6,12 +6,13 @@ score, or a label other than 0/1, are left out.  Label 1 is fraud.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardwatch.functions.sampling import poisson
+from cardwatch.functions.sampling import poisson, two_sided_normal_p
 from cardwatch.functions.uniform import uniform
 from cardwatch.operators import ranking
+from cardwatch.session import ensure_checkpoint_dir
 from cardwatch.sources.tables import read_table
 
 GROUP = ["model_id"]
@@ -122,6 +123,93 @@ def bootstrap_auc_interval(spark: SparkSession, tables: str, resamples: int = BO
     )
 
 
+
+def auc_difference_paired(spark: SparkSession, tables: str) -> DataFrame:
+    """Each model run against the run before it (in model_id order) on the rows both scored.
+
+    Rows are paired on row_id; a row whose label differs between the two runs
+    is left out.  For each pair: common rows, positives, negatives, both
+    exact AUCs, their difference, DeLong's paired standard error, z and the
+    two-sided p-value, to tell whether a retrained forest is really better.
+
+    Each run is joined with its predecessor only, never all pairs of runs.
+    Paired rows collapse to counts per (score, previous score, label) before
+    the placement values (the share of the other class each score beats,
+    ties one half) are read from the distributed running totals; the
+    covariances are then weighted sums over those counts.  The counts are
+    checkpointed to the session's checkpoint folder, so the scores are
+    scanned and paired once however many scans read them.
+    """
+    rows = scored_rows(spark, tables).select("model_id", "row_id", "score", "label")
+    runs = rows.select("model_id").distinct()
+    pairs = runs.select(
+        "model_id", F.lag("model_id").over(Window.orderBy("model_id")).alias("previous_model_id")
+    ).where(F.col("previous_model_id").isNotNull())
+    previous = rows.select(
+        F.col("model_id").alias("previous_model_id"), "row_id",
+        F.col("score").alias("previous_score"), F.col("label").alias("previous_label"),
+    )
+    common = rows.join(pairs, "model_id").join(previous, ["previous_model_id", "row_id"])
+    combos = common.where(F.col("label") == F.col("previous_label")).groupBy(
+        "model_id", "score", "previous_score", "label"
+    ).agg(F.count(F.lit(1)).alias("c"))
+    # The counts feed four ordered scans and a join; checkpointing them scans and pairs the scores once.
+    ensure_checkpoint_dir(spark)
+    combos = combos.checkpoint()
+
+    def placements(score: str, prefix: str) -> DataFrame:
+        counts = ranking.score_counts(combos, ["model_id"], score, "label", F.col("c"))
+        cum = ranking.cumulative(counts, ["model_id"])
+        return cum.select(
+            "model_id",
+            F.col("score").alias(score),
+            F.try_divide(F.col("n_before") + F.col("n") / 2.0, F.col("n_total")).alias(f"{prefix}_pos"),
+            F.try_divide(F.col("p_total") - F.col("p_before") - F.col("p") / 2.0, F.col("p_total")).alias(f"{prefix}_neg"),
+        )
+
+    placed = combos.join(placements("score", "_x"), ["model_id", "score"]).join(
+        placements("previous_score", "_y"), ["model_id", "previous_score"]
+    )
+    pos = F.col("label") == 1
+    x = F.when(pos, F.col("_x_pos")).otherwise(F.col("_x_neg"))
+    y = F.when(pos, F.col("_y_pos")).otherwise(F.col("_y_neg"))
+    c = F.col("c").cast("double")
+
+    def by_class(cls, name, value):
+        return F.sum(F.when(pos if cls else ~pos, value).otherwise(F.lit(0.0))).alias(f"_{name}{cls}")
+
+    sums = []
+    for cls in (1, 0):
+        sums += [by_class(cls, "m", c), by_class(cls, "x", c * x), by_class(cls, "y", c * y),
+                 by_class(cls, "xx", c * x * x), by_class(cls, "yy", c * y * y), by_class(cls, "xy", c * x * y)]
+    stats = placed.groupBy("model_id").agg(*sums)
+
+    def variance_of_difference(cls):
+        m, sx, sy = F.col(f"_m{cls}"), F.col(f"_x{cls}"), F.col(f"_y{cls}")
+        cxx = (F.col(f"_xx{cls}") - sx * sx / m) / (m - 1)
+        cyy = (F.col(f"_yy{cls}") - sy * sy / m) / (m - 1)
+        cxy = (F.col(f"_xy{cls}") - sx * sy / m) / (m - 1)
+        return (cxx + cyy - 2 * cxy) / m
+
+    enough = (F.col("_m1") >= 2) & (F.col("_m0") >= 2)
+    out = pairs.join(stats, "model_id", "left").select(
+        "model_id",
+        "previous_model_id",
+        F.coalesce(F.col("_m1") + F.col("_m0"), F.lit(0.0)).cast("long").alias("rows"),
+        F.coalesce("_m1", F.lit(0.0)).cast("long").alias("positives"),
+        F.coalesce("_m0", F.lit(0.0)).cast("long").alias("negatives"),
+        F.when((F.col("_m1") > 0) & (F.col("_m0") > 0), F.col("_x1") / F.col("_m1")).alias("auc"),
+        F.when((F.col("_m1") > 0) & (F.col("_m0") > 0), F.col("_y1") / F.col("_m1")).alias("previous_auc"),
+        F.when(enough, F.sqrt(F.greatest(variance_of_difference(1) + variance_of_difference(0), F.lit(0.0))))
+        .alias("std_error"),
+    ).withColumn("auc_difference", F.col("auc") - F.col("previous_auc"))
+    out = out.withColumn("z", F.when(F.col("std_error") > 0, F.col("auc_difference") / F.col("std_error")))
+    return out.select(
+        "model_id", "previous_model_id", "rows", "positives", "negatives", "auc", "previous_auc",
+        "auc_difference", "std_error", "z", two_sided_normal_p(F.col("z")).alias("p_value"),
+    )
+
+
 # DuckDB SQL over the same tables, stating what the exact reports return.
 _USABLE_SCORES = """
 WITH d AS (SELECT DISTINCT model_id, row_id, score, label FROM eval_scores),

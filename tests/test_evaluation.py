@@ -1,5 +1,7 @@
 """Hold-out score reports against DuckDB and hand-computed values."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +80,50 @@ def test_bootstrap_interval_brackets_auc(spark, tables, duck):
 def test_pr_auc_in_unit_range(spark, tables):
     for r in ev.pr_auc(spark, tables).collect():
         assert 0.0 <= r.pr_auc <= 1.0
+
+
+def delong_by_brute_force(rows):
+    """(model, previous) -> (rows, auc, previous auc, std error) over paired rows, by direct pair counts."""
+    by_model = {}
+    for r in rows:
+        if r.score is not None and not math.isnan(r.score) and r.label in (0, 1):
+            by_model.setdefault(r.model_id, {})[r.row_id] = (r.score, r.label)
+    models = sorted(by_model)
+    out = {}
+    for prev, cur in zip(models, models[1:]):
+        common = [(by_model[cur][i][0], by_model[prev][i][0], by_model[cur][i][1])
+                  for i in by_model[cur] if i in by_model[prev] and by_model[prev][i][1] == by_model[cur][i][1]]
+        pos = [r for r in common if r[2] == 1]
+        neg = [r for r in common if r[2] == 0]
+
+        def beats(a, b):
+            return 1.0 if a > b else 0.5 if a == b else 0.0
+
+        v10 = [[sum(beats(p[k], q[k]) for q in neg) / len(neg) for p in pos] for k in (0, 1)]
+        v01 = [[sum(beats(p[k], q[k]) for p in pos) / len(pos) for q in neg] for k in (0, 1)]
+        auc = [sum(v) / len(v) for v in v10]
+
+        def cov(a, b):
+            ma, mb = sum(a) / len(a), sum(b) / len(b)
+            return sum((x - ma) * (y - mb) for x, y in zip(a, b)) / (len(a) - 1)
+
+        var = ((cov(v10[0], v10[0]) + cov(v10[1], v10[1]) - 2 * cov(v10[0], v10[1])) / len(pos)
+               + (cov(v01[0], v01[0]) + cov(v01[1], v01[1]) - 2 * cov(v01[0], v01[1])) / len(neg))
+        out[(cur, prev)] = (len(common), auc[0], auc[1], math.sqrt(max(var, 0.0)))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["tables", "odd_tables"])
+def test_auc_difference_paired(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    rows = spark.read.parquet(f"{tables}/eval_scores.parquet").dropDuplicates(["model_id", "row_id"]).collect()
+    want = delong_by_brute_force(rows)
+    got = {(r.model_id, r.previous_model_id): r for r in ev.auc_difference_paired(spark, tables).collect()}
+    assert got.keys() == want.keys()
+    for k, (n, auc, prev_auc, se) in want.items():
+        g = got[k]
+        assert g.rows == n
+        assert g.auc == pytest.approx(auc, rel=1e-9) and g.previous_auc == pytest.approx(prev_auc, rel=1e-9)
+        assert g.std_error == pytest.approx(se, rel=1e-6)
+        assert g.auc_difference == pytest.approx(auc - prev_auc, abs=1e-12)
+        assert g.p_value == pytest.approx(math.erfc(abs(g.auc_difference / se) / math.sqrt(2)), rel=1e-9)
