@@ -107,6 +107,21 @@ def parquet_sink(df: DataFrame, sink: SinkPaths, query_name: str | None = None)
     return writer.queryName(query_name) if query_name else writer
 
 
+def console_sink(df: DataFrame, checkpoint: str, rows_per_batch: int = 20) -> DataStreamWriter:
+    """Print each micro-batch to the Spark driver's console, cells untruncated, for watching a stream by eye.
+
+    The checkpoint keeps a restarted query from printing batches again.  The
+    console is not durable; use ``parquet_sink`` for output that is kept.
+    """
+    return (
+        df.writeStream.format("console")
+        .outputMode("append")
+        .option("truncate", "false")
+        .option("numRows", rows_per_batch)
+        .option("checkpointLocation", checkpoint)
+    )
+
+
 def scoring_writers(spark: SparkSession, log: LogLocation, forest: forest_fn.Forest, scores: SinkPaths,
                     quarantine: SinkPaths) -> tuple[DataStreamWriter, DataStreamWriter]:
     """Writers of the scoring job: scores to one sink, invalid payloads to another.

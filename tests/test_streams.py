@@ -85,3 +85,19 @@ def test_published_alerts_are_distinct_alerts(spark, tables):
     assert len(ids) == len(set(ids))
     scored = sj.score_message_stream(spark, tables).where(F.col("prediction") == 1.0)
     assert set(ids) == {f"{r.topic}:{r.partition}:{r.offset}" for r in scored.collect()}
+
+
+def test_console_sink_prints_every_score_once(spark, small_tables, tmp_path):
+    from cardwatch.plans.forest_reports import frozen_forest
+    from cardwatch.sources.log import read_log_stream, table_log
+    from cardwatch.streaming.runner import run_available
+    from cardwatch.streaming.scoring import console_sink, score_stream
+
+    scored = score_stream(read_log_stream(spark, table_log(small_tables)), frozen_forest(spark, small_tables))
+    checkpoint = str(tmp_path / "console-checkpoint")
+    query = run_available(console_sink(scored.select("offset", "prediction"), checkpoint, rows_per_batch=1_000_000))
+    assert query.exception() is None
+    printed = sum(p["numInputRows"] for p in query.recentProgress)
+    assert printed == spark.read.parquet(f"{small_tables}/txn_messages.parquet").count()
+    again = run_available(console_sink(scored.select("offset", "prediction"), checkpoint))
+    assert sum(p["numInputRows"] for p in again.recentProgress) == 0
