@@ -136,9 +136,10 @@ def auc_difference_paired(spark: SparkSession, tables: str) -> DataFrame:
     Paired rows collapse to counts per (score, previous score, label) before
     the placement values (the share of the other class each score beats,
     ties one half) are read from the distributed running totals; the
-    covariances are then weighted sums over those counts.  The counts are
-    checkpointed to the session's checkpoint folder, so the scores are
-    scanned and paired once however many scans read them.
+    covariances are then weighted sums over those counts.  The counts and the
+    placements (both bounded by distinct scores) are checkpointed to the
+    session's checkpoint folder, so each is computed once however many
+    branches read it.
     """
     rows = scored_rows(spark, tables).select("model_id", "row_id", "score", "label")
     runs = rows.select("model_id").distinct()
@@ -153,22 +154,30 @@ def auc_difference_paired(spark: SparkSession, tables: str) -> DataFrame:
     combos = common.where(F.col("label") == F.col("previous_label")).groupBy(
         "model_id", "score", "previous_score", "label"
     ).agg(F.count(F.lit(1)).alias("c"))
-    # The counts feed four ordered scans and a join; checkpointing them scans and pairs the scores once.
+    # The counts feed the ordered scan and a join; checkpointing them scans and pairs the scores once.
     ensure_checkpoint_dir(spark)
     combos = combos.checkpoint()
 
-    def placements(score: str, prefix: str) -> DataFrame:
-        counts = ranking.score_counts(combos, ["model_id"], score, "label", F.col("c"))
-        cum = ranking.cumulative(counts, ["model_id"])
-        return cum.select(
-            "model_id",
-            F.col("score").alias(score),
-            F.try_divide(F.col("n_before") + F.col("n") / 2.0, F.col("n_total")).alias(f"{prefix}_pos"),
-            F.try_divide(F.col("p_total") - F.col("p_before") - F.col("p") / 2.0, F.col("p_total")).alias(f"{prefix}_neg"),
+    # Placement of each score within its run: the share of the other class it beats, ties one half.
+    # Both runs of every pair are scanned together, told apart by ``side``.
+    sides = [
+        ranking.score_counts(combos, ["model_id"], column, "label", F.col("c")).withColumn("side", F.lit(side))
+        for side, column in ((0, "score"), (1, "previous_score"))
+    ]
+    cum = ranking.cumulative(sides[0].unionByName(sides[1]), ["model_id", "side"])
+    placed_scores = cum.select(
+        "model_id", "side", "score",
+        F.try_divide(F.col("n_before") + F.col("n") / 2.0, F.col("n_total")).alias("_pos"),
+        F.try_divide(F.col("p_total") - F.col("p_before") - F.col("p") / 2.0, F.col("p_total")).alias("_neg"),
+    ).checkpoint()
+
+    def placements(score: str, prefix: str, side: int) -> DataFrame:
+        return placed_scores.where(F.col("side") == side).select(
+            "model_id", F.col("score").alias(score), F.col("_pos").alias(f"{prefix}_pos"), F.col("_neg").alias(f"{prefix}_neg")
         )
 
-    placed = combos.join(placements("score", "_x"), ["model_id", "score"]).join(
-        placements("previous_score", "_y"), ["model_id", "previous_score"]
+    placed = combos.join(placements("score", "_x", 0), ["model_id", "score"]).join(
+        placements("previous_score", "_y", 1), ["model_id", "previous_score"]
     )
     pos = F.col("label") == 1
     x = F.when(pos, F.col("_x_pos")).otherwise(F.col("_x_neg"))
