@@ -12,7 +12,7 @@ from cardwatch.plans import log_reports as lr
 from cardwatch.spec import PAYLOAD_FIELDS, V_COLUMNS
 
 
-def reference_fields(value):
+def fields_by_python_json(value):
     """The 30 fields as the payload rules define them, read with Python's JSON parser."""
     empty = {name: None for name in PAYLOAD_FIELDS}
     if value is None:
@@ -45,7 +45,7 @@ def test_parse_matches_python_json(spark, request, folder):
            lr.log(spark, tables).select("partition", "offset", "value").collect()}
     want = {}
     for p, o, v in raw:
-        want.setdefault((p, o), reference_fields(v))
+        want.setdefault((p, o), fields_by_python_json(v))
     got = lr.parse_payloads(spark, tables).collect()
     assert len(got) == lr.log(spark, tables).count()
     bad = [(r.partition, r.offset, n) for r in got for n in PAYLOAD_FIELDS if not same(r[n], want[(r.partition, r.offset)][n])]
