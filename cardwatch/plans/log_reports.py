@@ -21,6 +21,7 @@ from cardwatch.operators.ordered import previous_in_order, running_totals
 from cardwatch.operators.topk import top_k_per_group
 from cardwatch.functions import forest as forest_fn
 from cardwatch.plans.forest_reports import frozen_forest
+from cardwatch.session import ensure_checkpoint_dir
 from cardwatch.sources.tables import read_table
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -219,12 +220,17 @@ def terminal_velocity_features(spark: SparkSession, tables: str, window_seconds:
     over the preceding ``window_seconds`` of message time, [t - window, t], the message itself and
     messages at the same instant included.
 
-    These are the usual velocity features of fraud scoring.  Rows are split by
-    (terminal, window-wide time bucket); each row is also copied into the next
-    bucket as context, so one bucket holds every row its own rows' frames can
-    reach.  A range window per bucket then sums exactly, with no running
-    totals to subtract, and a hot terminal is spread over its buckets instead
-    of one task (a bucket holds at most two windows of one terminal).
+    These are the usual velocity features of fraud scoring.  A window frame
+    would put a whole window of one terminal's traffic into one task, so the
+    features are differences of running totals instead: the total up to and
+    including t minus the total strictly before t - window.  Both come from
+    one ordered scan per terminal (``running_totals``), which cuts a hot
+    terminal into balanced time ranges; a zero-valued probe row at each
+    t - window gives the second total.  Counts are exact.  Infinite amounts
+    are counted apart from the finite sum, so they never cancel: a window
+    holding +inf (or -inf) sums to it, and one holding both is NaN.  The
+    parsed rows (envelope, terminal and amount only) and the totals are
+    checkpointed, so the log is parsed and scanned in order once.
     """
     width = window_seconds * 1_000_000
     rows = msg.valid_messages(msg.parse_messages(msg.distinct_messages(log(spark, tables)).where(F.col("key").isNotNull())))
@@ -232,16 +238,43 @@ def terminal_velocity_features(spark: SparkSession, tables: str, window_seconds:
         "topic", "partition", "offset", terminal(F.col("key")).alias("terminal"), "timestamp", "Amount",
         F.unix_micros("timestamp").alias("_t"),
     )
-    shifted = rows.withColumn("_shift", F.explode(F.array(F.lit(0), F.lit(1))))
-    shifted = shifted.withColumn("_bucket", F.floor(F.col("_t") / F.lit(width)) + F.col("_shift"))
-    frame = Window.partitionBy("terminal", "_bucket").orderBy("_t").rangeBetween(-width, 0)
-    counted = shifted.select(
-        "*",
-        F.count(F.lit(1)).over(frame).alias("txn_count_window"),
-        F.sum("Amount").over(frame).alias("amount_sum_window"),
+    # Parsed once: the rows feed the totals, the probes and the final join.
+    ensure_checkpoint_dir(spark)
+    rows = rows.checkpoint()
+    amount = F.col("Amount")
+    finite_amount = F.when(F.abs(amount) != F.lit(math.inf), amount).otherwise(F.lit(0.0))
+    points = rows.select(
+        "terminal", "_t", F.lit(1).alias("n"), finite_amount.alias("a"),
+        (amount == F.lit(math.inf)).cast("int").alias("up"), (amount == F.lit(-math.inf)).cast("int").alias("down"),
     )
-    return counted.where(F.col("_shift") == 0).select(
-        "topic", "partition", "offset", "terminal", "timestamp", "Amount", "txn_count_window", "amount_sum_window"
+    probes = rows.select(
+        "terminal", (F.col("_t") - F.lit(width)).alias("_t"), F.lit(0).alias("n"), F.lit(0.0).alias("a"),
+        F.lit(0).alias("up"), F.lit(0).alias("down"),
+    )
+    values = ["n", "a", "up", "down"]
+    per_instant = points.unionByName(probes).groupBy("terminal", "_t").agg(
+        F.sum("n").cast("long").alias("n"), F.sum("a").alias("a"),
+        F.sum("up").cast("long").alias("up"), F.sum("down").cast("long").alias("down"),
+    )
+    totals = running_totals(per_instant, ["terminal"], "_t", values).checkpoint()
+    upto = totals.select("terminal", "_t", *[(F.col(f"{v}_before") + F.col(v)).alias(f"_{v}_upto") for v in values])
+    lower = totals.select(
+        "terminal", F.col("_t").alias("_from"), *[F.col(f"{v}_before").alias(f"_{v}_lower") for v in values]
+    )
+    joined = rows.join(upto, ["terminal", "_t"]).withColumn("_from", F.col("_t") - F.lit(width)).join(
+        lower, ["terminal", "_from"]
+    )
+    up = F.col("_up_upto") - F.col("_up_lower")
+    down = F.col("_down_upto") - F.col("_down_lower")
+    total = (
+        F.when((up > 0) & (down > 0), F.lit(math.nan))
+        .when(up > 0, F.lit(math.inf))
+        .when(down > 0, F.lit(-math.inf))
+        .otherwise(F.col("_a_upto") - F.col("_a_lower"))
+    )
+    return joined.select(
+        "topic", "partition", "offset", "terminal", "timestamp", "Amount",
+        (F.col("_n_upto") - F.col("_n_lower")).alias("txn_count_window"), total.alias("amount_sum_window"),
     )
 
 

@@ -137,7 +137,12 @@ def velocity_by_brute_force(rows, window_seconds=3600):
     for items in per.values():
         for r in items:
             reach = [o for o in items if 0 <= (r.timestamp - o.timestamp).total_seconds() <= window_seconds]
-            want[(r.topic, r.partition, r.offset)] = (len(reach), math.fsum(o.Amount for o in reach))
+            amounts = [o.Amount for o in reach]
+            if math.inf in amounts and -math.inf in amounts:
+                total = math.nan
+            else:
+                total = math.fsum(amounts)
+            want[(r.topic, r.partition, r.offset)] = (len(reach), total)
     return want
 
 
@@ -149,7 +154,10 @@ def assert_velocity(spark, folder):
     assert got.keys() == want.keys()
     for k, (n, amount) in want.items():
         assert got[k][0] == n
-        assert got[k][1] == pytest.approx(amount, rel=1e-9, abs=1e-9)
+        if math.isnan(amount):
+            assert math.isnan(got[k][1])
+        else:
+            assert got[k][1] == pytest.approx(amount, rel=1e-9, abs=1e-9)
 
 
 def test_terminal_velocity_features(spark, tables, odd_tables):
@@ -176,6 +184,11 @@ def test_terminal_velocity_edges(spark, tmp_path):
         (b"t-1", b"not json", 5, base + timedelta(hours=2, microseconds=3)),
         (None, b'{"Amount": 16.0}', 6, base + timedelta(hours=2)),
         (b"t-2", b'{"Amount": 32.0}', 7, base + timedelta(minutes=59)),
+        (b"t-3", b'{"Amount": Infinity}', 8, base),
+        (b"t-3", b'{"Amount": 1.5}', 9, base + timedelta(minutes=30)),
+        (b"t-3", b'{"Amount": -Infinity}', 10, base + timedelta(minutes=45)),
+        (b"t-3", b'{"Amount": 2.5}', 11, base + timedelta(minutes=100)),
+        (b"t-3", b'{"Amount": 3.0}', 12, base + timedelta(minutes=200)),
     ]
     table = pa.table({
         "key": pa.array([r[0] for r in rows], pa.binary()),
@@ -189,5 +202,7 @@ def test_terminal_velocity_edges(spark, tmp_path):
     pq.write_table(table, str(tmp_path / "txn_messages.parquet"))
     got = {r.offset: (r.txn_count_window, r.amount_sum_window)
            for r in lr.terminal_velocity_features(spark, str(tmp_path)).collect()}
-    assert got == {0: (1, 1.0), 1: (3, 7.0), 2: (3, 7.0), 3: (1, 8.0), 7: (1, 32.0)}
+    assert math.isnan(got.pop(10)[1])
+    assert got == {0: (1, 1.0), 1: (3, 7.0), 2: (3, 7.0), 3: (1, 8.0), 7: (1, 32.0),
+                   8: (1, math.inf), 9: (2, math.inf), 11: (2, -math.inf), 12: (1, 3.0)}
     assert_velocity(spark, str(tmp_path))
