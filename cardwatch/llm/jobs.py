@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import decontamination, language, mixing, simhash, tokenfile
+from cardwatch.llm import decontamination, extraction, language, linking, mixing, quality, repeats, simhash, tokenfile, vectors
 from cardwatch.session import run_dir
 from cardwatch.sources.tables import table_path
 
@@ -73,3 +73,28 @@ def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document once passages of 400 bytes or more that occur twice are cut."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return repeats.cut_repeats(documents_of(spark, tables)).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def near_vector_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Which embeddings of one label point almost the same way."""
+    return vectors.near_vectors(spark.read.parquet(table_path(tables, "embeddings")))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The article of every web page, without its site's template."""
+    return extraction.main_text(spark.read.parquet(table_path(tables, "pages"))).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def judged_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents read like those that people judged good and harmless."""
+    documents = documents_of(spark, tables)
+    good = spark.read.parquet(table_path(tables, "labels")).where("quality = 1 and toxic = 0")
+    return quality.judge(documents, linking.only(documents, good, "doc_id"))

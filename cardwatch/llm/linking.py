@@ -107,7 +107,17 @@ BROADCAST_KEYS = 500_000
 
 
 def without(documents: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
-    """``documents`` less those whose ``key`` is in ``unwanted``. The keys are counted before they are broadcast."""
-    ensure_checkpoint_dir(documents.sparkSession)
-    keys = unwanted.select(key).where(F.col(key).isNotNull()).distinct().checkpoint()
-    return documents.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, key, "left_anti")
+    """``documents`` less those whose ``key`` is in ``unwanted``."""
+    return documents.join(_counted(unwanted, key), key, "left_anti")
+
+
+def only(documents: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Those of ``documents`` whose ``key`` is in ``wanted``."""
+    return documents.join(_counted(wanted, key), key, "left_semi")
+
+
+def _counted(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of ``rows``, counted before they are broadcast."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    keys = rows.select(key).where(F.col(key).isNotNull()).distinct().checkpoint()
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
