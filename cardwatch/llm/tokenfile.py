@@ -23,12 +23,14 @@ any block can be read without unpacking those before it.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,8 +42,11 @@ BLOCK = 128
 PACKED_SHARE = 0.9
 #: Ids after which a chunk ends with the document at hand.
 CHUNK_IDS = 1 << 18
-#: Distinct words whose ids a task remembers.
-REMEMBERED_WORDS = 200_000
+#: Chunks whose places are sent to every reading task at most; those of more are joined by a shuffle.
+BROADCAST_CHUNKS = 1_000_000
+#: Bytes of text whose distinct words a task encodes together.
+ENCODED_BYTES = 32 << 20
+WORD_AND_PUNCTUATION = r"^(?P<stem>.*[A-Za-z])(?P<tail>[[:punct:]]+)$"
 END_OF_DOCUMENT = 2
 
 
@@ -64,8 +69,9 @@ def pack(ids: np.ndarray) -> bytes:
     out[starts[:-1] + 4], out[starts[:-1] + 5] = widths, exceptions
     for width in np.unique(widths[widths > 0]):
         rows = np.flatnonzero(widths == width)
-        bits = (gaps[rows, :, None] >> np.arange(width, dtype=np.uint32)) & 1
-        packed = np.packbits(bits.astype(np.uint8).reshape(len(rows), -1), axis=1, bitorder="little")
+        whole = "<u2" if width <= 16 else "<u4"
+        bits = np.unpackbits(gaps[rows].astype(whole).view(np.uint8), axis=1, bitorder="little").reshape(len(rows), BLOCK, -1)
+        packed = np.packbits(bits[:, :, :width].reshape(len(rows), -1), axis=1, bitorder="little")
         out[starts[rows, None] + 6 + np.arange(packed.shape[1])] = packed
     row, place = np.nonzero(outside)
     if len(row):
@@ -89,8 +95,9 @@ def unpack(chunk: bytes) -> np.ndarray:
     for width in np.unique(widths[widths > 0]):
         rows = np.flatnonzero(widths == width)
         packed = data[starts[rows, None] + 6 + np.arange(BLOCK // 8 * width)]
-        bits = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(rows), BLOCK, width)
-        gaps[rows] = (bits.astype(np.uint32) << np.arange(width, dtype=np.uint32)).sum(axis=2, dtype=np.uint32)
+        bits = np.zeros((len(rows), BLOCK, 16 if width <= 16 else 32), np.uint8)
+        bits[:, :, :width] = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(rows), BLOCK, width)
+        gaps[rows] = np.packbits(bits.reshape(len(rows), -1), axis=1, bitorder="little").view("<u2" if width <= 16 else "<u4")
     if exceptions.any():
         row = np.repeat(np.arange(blocks), exceptions)
         nth = np.arange(len(row)) - np.repeat(np.cumsum(exceptions) - exceptions, exceptions)
@@ -101,40 +108,75 @@ def unpack(chunk: bytes) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins across ASCII white space, each distinct word once."""
+    """Encodes texts with a tokenizer that drops white space and keeps letters apart from punctuation.
+
+    Such a tokenizer gives a text the ids of its words in a row, and a word that
+    ends in punctuation after an ASCII letter those of its two parts. Each
+    distinct part of the texts given is therefore encoded once, in lower case if
+    the tokenizer folds case. Texts that hold a special token are encoded whole.
+    """
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._forget()
-
-    def _forget(self) -> None:
-        self._place: dict[bytes, int] = {}
-        self._ids = np.zeros(0, np.uint32)
-        self._starts = np.zeros(1, np.int64)
-
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts in a row, and how many belong to each text."""
-        words = [text.split() for text in texts]
-        flat = [word for own in words for word in own]
-        new = list(set(flat) - self._place.keys())
-        if len(self._place) + len(new) > REMEMBERED_WORDS:
-            self._forget()
-            new = list(set(flat))
-        if new:
-            found = [x.ids for x in self._tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)]
-            self._place.update(zip(new, range(len(self._place), len(self._place) + len(new))))
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths)])
-            self._ids = np.concatenate([self._ids, np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))])
-        place = np.fromiter(map(self._place.__getitem__, flat), np.int64, len(flat))
-        lengths = self._starts[place + 1] - self._starts[place]
+        rules = json.loads(tokenizer)
+        self._special = [x["content"] for x in rules["added_tokens"]]
+        self._folds_case = '"Lowercase"' in json.dumps(rules["normalizer"])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts (none null) in a row, and how many belong to each text."""
+        folded = pc.ascii_lower(texts) if self._folds_case else texts
+        whole = np.zeros(len(texts), bool)
+        for token in self._special:
+            whole |= pc.match_substring(folded, token).to_numpy(zero_copy_only=False)
+        if whole.any():
+            folded = pc.if_else(pa.array(whole), pa.scalar(""), folded)
+        words = pc.ascii_split_whitespace(folded)
+        distinct = words.flatten().dictionary_encode()
+        split = pc.extract_regex(distinct.dictionary, WORD_AND_PUNCTUATION)
+        stems = pc.coalesce(pc.struct_field(split, "stem"), distinct.dictionary)
+        tails = pc.fill_null(pc.struct_field(split, "tail"), "")
+        parts = pa.concat_arrays([stems, tails]).dictionary_encode()
+        ids, lengths = self._encode_parts(parts.dictionary)
+        starts = np.cumsum(lengths) - lengths
+
+        part = parts.indices.to_numpy().reshape(2, -1).T[distinct.indices.to_numpy()].reshape(-1)
+        lengths = lengths[part]
         upto = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self._ids[np.repeat(self._starts[place] - upto[:-1], lengths) + np.arange(upto[-1])]
-        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
-        return ids, np.diff(upto[ends], prepend=0)
+        ids = ids[np.repeat(starts[part] - upto[:-1], lengths) + np.arange(upto[-1])]
+        ends = upto[2 * np.cumsum(pc.list_value_length(words).to_numpy())]
+        counts = np.diff(ends, prepend=0)
+        if whole.any():
+            pieces = np.split(ids, ends[:-1])
+            for i in np.flatnonzero(whole):
+                pieces[i] = np.array(self._tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, np.uint32)
+            ids, counts = np.concatenate(pieces), np.array([len(x) for x in pieces])
+        return ids, counts
+
+    def _encode_parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the parts, one part's after the other's, and how many each has.
+
+        Parts of letters alone go to the tokenizer many at a time, with spaces
+        between; the ids of one part share its number among the tokenizer's words.
+        """
+        letters = pc.utf8_is_alpha(parts).to_numpy(zero_copy_only=False)
+        order = np.argsort(~letters, kind="stable")
+        texts, plain = parts.take(pa.array(order)).to_pylist(), int(letters.sum())
+        ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        joined = [" ".join(texts[i : min(i + 1000, plain)]) for i in range(0, plain, 1000)]
+        for found in self._tokenizer.encode_batch(joined, add_special_tokens=False):
+            ids.append(np.array(found.ids, np.uint32))
+            counts.append(np.bincount(np.array(found.word_ids, np.int64)))
+        others = [found.ids for found in self._tokenizer.encode_batch(texts[plain:], add_special_tokens=False)]
+        ids.append(np.array([i for own in others for i in own], np.uint32))
+        counts.append(np.array([len(own) for own in others], np.int64))
+        found, lengths = np.concatenate(ids), np.concatenate(counts)
+        back = np.argsort(order)
+        starts, sorted_lengths = (np.cumsum(lengths) - lengths)[back], lengths[back]
+        upto = np.cumsum(sorted_lengths)
+        return found[np.repeat(starts - (upto - sorted_lengths), sorted_lengths) + np.arange(len(found))], sorted_lengths
 
 
 def write_tokens(documents: DataFrame, path: str, tokenizer: str, key: str = "doc_id", text: str = "text", end: int = END_OF_DOCUMENT) -> None:
@@ -165,10 +207,9 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, key: str = "do
                 names=["part", "chunk", "n_ids", "keys", "lengths", "ids"],
             )
 
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", ENCODED_BYTES):
             key_type = batch.schema.field("key").type
-            texts = [x or b"" for x in batch.column("text").to_pylist()]
-            found, counts = encoder.encode(texts)
+            found, counts = encoder.encode(pc.fill_null(batch.column("text"), ""))
             ends = np.cumsum(counts)
             found = np.insert(found, ends, end)
             starts = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
@@ -185,7 +226,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, key: str = "do
         if keys:
             yield record()
 
-    given = documents.select(F.col(key).alias("key"), F.encode(F.col(text), "UTF-8").alias("text"))
+    given = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     packed = given.repartitionByRange("key").sortWithinPartitions("key", "text").mapInArrow(
         scan, f"part int, chunk int, n_ids long, keys array<{kind}>, lengths array<long>, ids binary"
     )
@@ -203,13 +244,15 @@ def read_tokens(spark: SparkSession, path: str, key: str = "doc_id") -> DataFram
     parts = chunks.groupBy("part").agg(F.sum("n_ids").alias("_ids")).select("part", F.coalesce(F.sum("_ids").over(before_part), F.lit(0)).alias("_before"))
     before_chunk = Window.partitionBy("part").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     starts = chunks.select("part", "chunk", F.coalesce(F.sum("n_ids").over(before_chunk), F.lit(0)).alias("_within")).join(parts, "part")
+    if chunks.count() <= BROADCAST_CHUNKS:
+        starts = F.broadcast(starts)
     placed = chunks.join(starts, ["part", "chunk"]).select((F.col("_before") + F.col("_within")).alias("start"), "keys", "lengths", "ids")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 ids = unpack(batch.column("ids")[row].as_py()).astype("<u4")
-                lengths = np.array(batch.column("lengths")[row].as_py(), np.int64)
+                lengths = batch.column("lengths")[row].values.to_numpy()
                 ends = np.cumsum(lengths)
                 sums = [zlib.crc32(ids[b - n : b]) for b, n in zip(ends, lengths)]
                 yield pa.RecordBatch.from_arrays(
