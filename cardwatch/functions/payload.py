@@ -8,7 +8,8 @@ without touching the other fields.  Anything that is not UTF-8 text forming a
 JSON object gives all nulls.  No row is ever dropped here.
 
 Everything is a built-in Spark expression, so parsing stays inside
-whole-stage code generation and runs once per row.
+whole-stage code generation and runs once per row, except for the rare rows with
+non-finite numbers.
 """
 
 from __future__ import annotations
@@ -34,45 +35,63 @@ def decode_payload(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def _json_regex_literal(name: str) -> str:
-    return "".join("\\" + ch if not ch.isalnum() else ch for ch in name)
+def _is_non_finite(value: Column) -> Column:
+    return F.coalesce(F.isnan(value) | (F.abs(value) == F.lit(float("inf"))), F.lit(False))
 
 
-def _unquoted(value: Column, text: Column, name: str) -> Column:
-    """``value`` unless it is non-finite and the payload quoted it (a string, hence null)."""
-    quoted = text.rlike('"' + _json_regex_literal(name) + '"\\s*:\\s*"')
-    non_finite = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
-    return F.when(non_finite & quoted, F.lit(None).cast("double")).otherwise(value)
-
-
-def parse_payload(text: Column) -> Column:
-    """Parse payload text into a struct of the 30 payload fields.
-
-    Spark's JSON reader also accepts the quoted strings "NaN" and "Infinity" as
-    numbers; a quoted value is a string, so such a field is set back to null.
-    The regular expression only runs for the rare non-finite values.  Prefer
-    ``with_payload`` on DataFrames: it evaluates the parse once per row.
-    """
-    parsed = F.from_json(text, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})
-    return F.struct(*[_unquoted(parsed.getField(n), text, n).alias(n) for n in PAYLOAD_FIELDS])
+def parse_object(df, schema: T.StructType, value_col: str = "value"):
+    """Append the fields of ``schema`` parsed from a JSON-object value; all null if it is not one complete object.
 
-
-def with_payload(df, value_col: str = "value"):
-    """Append the 30 parsed payload fields to a message DataFrame.
+    The text is parsed as a member of an outer object with a second member
+    after it, which is only reached if the text is complete and nothing follows
+    it. Spark's reader takes the strings "NaN" and "Infinity" for numbers, so
+    rows with a non-finite number, and only these, are read once more as text:
+    there a bare token keeps quotes and a string does not.
 
     The text and the parsed struct are projected once; the fields are then
     produced by ``inline(array(struct))``, a generator, which Catalyst does not
-    inline into later filters and projections.  The plan therefore holds one
-    JSON parse per row however many fields are used downstream.
+    inline into later filters and projections.
     """
-    text = decode_payload(F.col(value_col))
-    staged = df.select("*", text.alias("_text")).select(
-        "*", F.from_json(F.col("_text"), PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"}).alias("_json")
+    text = F.col("_text")
+    outer = F.concat(F.lit('{"payload": '), text, F.lit(', "complete": 1}'))
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+
+    def wrapped(payload: T.StructType) -> T.StructType:
+        return T.StructType([T.StructField("payload", payload), T.StructField("complete", T.IntegerType())])
+
+    doubles = [f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)]
+    odd = F.lit(False)
+    for name in doubles:
+        odd = odd | _is_non_finite(F.col(f"_json.payload.`{name}`"))
+    texts = T.StructType([T.StructField(name, T.StringType()) for name in doubles])
+    # More than one object between the outer braces shows as further keys; flat objects end at their first brace.
+    single = (F.instr(text, "}") == F.length(F.rtrim(text))) | (F.coalesce(F.size(F.json_object_keys(outer)), F.lit(2)) == 2)
+    signed = F.col("_odd") & text.rlike(r":\s*(\+I|-INF)")
+    staged = (
+        df.select("*", decode_payload(F.col(value_col)).alias("_text"))
+        .select("*", F.from_json(outer, wrapped(schema), options).alias("_json"))
+        .select("*", odd.alias("_odd"))
+        .select(
+            "*",
+            F.when(F.col("_odd"), F.from_json(outer, wrapped(texts), options)).alias("_read"),
+            ((F.col("_json.complete") == 1) & single & ~signed).alias("_whole"),
+        )
     )
-    fields = [_unquoted(F.col(f"_json.{n}"), F.col("_text"), n).alias(n) for n in PAYLOAD_FIELDS]
+    fields = []
+    for f in schema.fields:
+        value = F.col(f"_json.payload.`{f.name}`")
+        if f.name in doubles:
+            quoted = _is_non_finite(value) & ~F.startswith(F.col(f"_read.payload.`{f.name}`"), F.lit('"'))
+            value = F.when(~quoted, value)
+        fields.append(F.when(F.col("_whole"), value).alias(f.name))
     return staged.select(*[F.col(c) for c in df.columns], F.inline(F.array(F.struct(*fields))))
 
 
+def with_payload(df, value_col: str = "value"):
+    """Append the 30 parsed payload fields to a message DataFrame."""
+    return parse_object(df, PAYLOAD_SCHEMA, value_col)
+
+
 def outcome(value: Column, amount: Column, fields: list[Column]) -> Column:
     """Why a message can or cannot be scored."""
     all_null = F.lit(True)
@@ -145,22 +164,3 @@ def encode_payload(extra: list[tuple[str, Column]] | None = None) -> Column:
     """The transaction payload of a row (Time, V1..V28, Amount, then ``extra``) as UTF-8 JSON bytes."""
     fields = [(name, json_number(F.col(name))) for name in PAYLOAD_FIELDS]
     return json_object(fields + list(extra or []))
-
-
-def parse_object(df, schema: T.StructType, value_col: str = "value"):
-    """Append the fields of ``schema`` parsed from a JSON-object value, one parse per row.
-
-    Same rules as the payload fields: a quoted value is text, so a double
-    field holding a quoted NaN or Infinity is null.
-    """
-    text = decode_payload(F.col(value_col))
-    staged = df.select("*", text.alias("_text")).select(
-        "*", F.from_json(F.col("_text"), schema, {"mode": "PERMISSIVE"}).alias("_json")
-    )
-    fields = []
-    for f in schema.fields:
-        value = F.col(f"_json.`{f.name}`")
-        if isinstance(f.dataType, T.DoubleType):
-            value = _unquoted(value, F.col("_text"), f.name)
-        fields.append(value.alias(f.name))
-    return staged.select(*[F.col(c) for c in df.columns], F.inline(F.array(F.struct(*fields))))

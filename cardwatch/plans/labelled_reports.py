@@ -192,8 +192,8 @@ def train_stream_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Per feature: finite mean and stddev in the labelled extract and in the valid log messages,
     the log's missing share and the standardised mean shift."""
     train = labelled(spark, tables)
-    parsed = msg.parse_messages(msg.distinct_messages(read_table(spark, tables, "txn_messages")))
-    stream = parsed.where(is_scorable(F.col("Amount")))
+    parsed = msg.parse_messages(read_table(spark, tables, "txn_messages"))
+    stream = msg.distinct_messages(parsed.where(is_scorable(F.col("Amount"))).drop("value"))
     t_aggs, s_aggs = [], []
     for n in FEATURES:
         c = F.col(n)
@@ -213,7 +213,7 @@ def train_stream_drift(spark: SparkSession, tables: str) -> DataFrame:
         F.col("ts").alias("train_stddev"),
         F.col("ss").alias("stream_stddev"),
         F.col("miss").alias("stream_missing_share"),
-        ((F.col("sm") - F.col("tm")) / F.col("ts")).alias("shift"),
+        F.try_divide(F.col("sm") - F.col("tm"), F.col("ts")).alias("shift"),
     )
 
 

@@ -43,10 +43,9 @@ def parsed_log(spark: SparkSession, tables: str) -> DataFrame:
 
 def scored_log(spark: SparkSession, tables: str, distinct: bool = False) -> DataFrame:
     """Every message (optionally one per topic/partition/offset) with valid flag and scores."""
-    raw = log(spark, tables)
-    if distinct:
-        raw = msg.distinct_messages(raw)
-    return msg.classify_and_score(msg.parse_messages(raw), frozen_forest(spark, tables))
+    scored = msg.classify_and_score(parsed_log(spark, tables), frozen_forest(spark, tables))
+    # Copies are equal rows, so they can go last, when only the columns in use are left to shuffle.
+    return msg.distinct_messages(scored.drop("value")) if distinct else scored
 
 
 # Parsing -------------------------------------------------------------------
@@ -186,7 +185,7 @@ def terminal_sessions(spark: SparkSession, tables: str, gap_seconds: int = SESSI
     spread over many tasks; session starts are carried across ranges through
     a small per-range summary.
     """
-    rows = msg.parse_messages(msg.distinct_messages(log(spark, tables)).where(F.col("key").isNotNull()))
+    rows = msg.distinct_messages(parsed_log(spark, tables).where(F.col("key").isNotNull()).drop("value"))
     rows = rows.select(
         terminal(F.col("key")).alias("terminal"), "timestamp", "partition", "offset", "Amount"
     )
@@ -233,7 +232,7 @@ def terminal_velocity_features(spark: SparkSession, tables: str, window_seconds:
     checkpointed, so the log is parsed and scanned in order once.
     """
     width = window_seconds * 1_000_000
-    rows = msg.valid_messages(msg.parse_messages(msg.distinct_messages(log(spark, tables)).where(F.col("key").isNotNull())))
+    rows = msg.distinct_messages(msg.valid_messages(parsed_log(spark, tables)).where(F.col("key").isNotNull()).drop("value"))
     rows = rows.select(
         "topic", "partition", "offset", terminal(F.col("key")).alias("terminal"), "timestamp", "Amount",
         F.unix_micros("timestamp").alias("_t"),

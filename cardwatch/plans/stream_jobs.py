@@ -218,7 +218,7 @@ ALERT_SCHEMA = T.StructType(
 
 def alert_messages(log: DataFrame, forest: forest_fn.Forest) -> DataFrame:
     """One keyed message per alert (exact repeats once): key = source key, value = alert JSON."""
-    scored = msg.scored_messages(msg.distinct_messages(log), forest).where(F.col("prediction") == 1.0)
+    scored = msg.distinct_messages(msg.scored_messages(log, forest).where(F.col("prediction") == 1.0).drop("value"))
     alert_id = F.concat_ws(":", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
     value = json_object(
         [

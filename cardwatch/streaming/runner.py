@@ -44,23 +44,19 @@ def run_available_together(writers) -> list[StreamingQuery]:
 
 
 def committed_batches(query: StreamingQuery) -> int:
-    """Micro-batches that completed, as seen in the query's progress reports."""
-    return sum(1 for p in query.recentProgress if p.get("numInputRows") is not None)
+    """Micro-batches that completed since the checkpoint was new, by the number of the last one reported."""
+    return query.lastProgress["batchId"] + 1 if query.lastProgress else 0
 
 
-def run_batches(writer: DataStreamWriter, batches: int, timeout_seconds: float = 600.0,
-                processing_time: str = "0 seconds") -> StreamingQuery:
+def run_batches(writer: DataStreamWriter, batches: int, processing_time: str = "0 seconds") -> StreamingQuery:
     """Run a query until ``batches`` micro-batches have completed, then stop it.
 
     Stopping may interrupt the next batch part way; the checkpoint and the
     sink's commit protocol make that batch rerun in full on restart.
     """
     query = writer.trigger(processingTime=processing_time).start()
-    deadline = time.monotonic() + timeout_seconds
     try:
         while query.isActive and committed_batches(query) < batches:
-            if time.monotonic() > deadline:
-                raise TimeoutError(f"fewer than {batches} batches within {timeout_seconds} s")
             time.sleep(0.1)
     finally:
         query.stop()
@@ -68,3 +64,25 @@ def run_batches(writer: DataStreamWriter, batches: int, timeout_seconds: float =
     if error is not None:
         raise error
     return query
+
+
+def run_until_interrupted(writers, processing_time: str = "5 seconds") -> None:
+    """Keep every writer running on a live log, and stop all of them cleanly on an interrupt.
+
+    Ends with the error of the first query that fails. What a stop interrupts is
+    redone from the checkpoints at the next start.
+    """
+    queries = []
+    try:
+        for writer in writers:
+            queries.append(writer.trigger(processingTime=processing_time).start())
+        while all(query.isActive for query in queries):
+            time.sleep(0.2)
+    except KeyboardInterrupt:
+        pass
+    finally:
+        for query in queries:
+            query.stop()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()

@@ -145,15 +145,15 @@ def run_alerts(spark: SparkSession, log: LogLocation, forest: forest_fn.Forest,
 
 
 def minute_window_writer(spark: SparkSession, log: LogLocation, forest: forest_fn.Forest, table: VersionedTable,
-                         checkpoint: str, watermark: str = "15 minutes") -> DataStreamWriter:
+                         checkpoint: str) -> DataStreamWriter:
     """Counts per one-minute window of message time, updated as the stream advances.
 
     Update mode emits, per batch, the windows that changed; the versioned
-    table keeps the newest counts per window.  The watermark on message time
-    (producer create time, which only retries and interleaved partitions put
-    out of order) lets Spark drop the state of closed windows.
+    table keeps the newest counts per window.  Every message counts, however
+    late its partition is read, so there is no watermark; the state is one row
+    per minute of the log.
     """
-    rows = scored_all(read_log_stream(spark, log), forest).withWatermark("timestamp", watermark)
+    rows = scored_all(read_log_stream(spark, log), forest)
     counts = rows.groupBy(F.window("timestamp", "1 minute").alias("w")).agg(*window_counts())
     out = counts.select(F.col("w.start").alias("window_start"), "messages", "valid", "alerts", "alert_amount")
     return (

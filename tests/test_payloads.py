@@ -78,6 +78,22 @@ def test_parse_rules_by_hand(spark):
     assert rows[7].outcome == NO_VALUE and rows[3].outcome == UNPARSED
 
 
+@pytest.mark.parametrize("text", [
+    '{"Amount": 1.0} trailing', '{"Amount": 1.0}{"Amount": 2.0}', '{"Amount": 4} }', "{'Amount': 4}", '{"Amount": +INF}',
+    '{"Amount": 1}, "other": {"Amount": 2}', '{"Amount": 3.25', '[{"Amount": 1}]',
+])
+def test_text_that_is_not_one_object_gives_nulls(spark, text):
+    # Made-up broken payloads.
+    row = msg.parse_messages(spark.createDataFrame([(text.encode(),)], "value binary")).first()
+    assert all(row[n] is None for n in PAYLOAD_FIELDS)
+
+
+def test_nested_fields_do_not_affect_outer_ones(spark):
+    # Made-up payload with a nested field of the same name.
+    row = msg.parse_messages(spark.createDataFrame([(b'{"x": {"Amount": "5"}, "Amount": Infinity, "V1": "Infinity"}',)], "value binary")).first()
+    assert row.Amount == math.inf and row.V1 is None
+
+
 def test_fill_only_touches_v_columns(spark, tables):
     parsed = {(r.partition, r.offset): r for r in lr.parse_payloads(spark, tables).collect()}
     for r in lr.fill_missing_features(spark, tables).collect():

@@ -1,6 +1,7 @@
 """Streaming jobs: laws between the stream, batch and sink forms of scoring."""
 
 import math
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -8,7 +9,12 @@ from pyspark.sql import functions as F
 from cardwatch.functions.timebins import minute_utc
 from cardwatch.plans import log_reports as lr
 from cardwatch.plans import stream_jobs as sj
-from cardwatch.streaming.scoring import SCORE_COLUMNS
+from cardwatch.plans.forest_reports import frozen_forest
+from cardwatch.sources.log import ArchivedLog
+from cardwatch.streaming import runner, scoring
+from cardwatch.streaming.runner import committed_batches, run_available
+from cardwatch.streaming.scoring import SCORE_COLUMNS, SinkPaths
+from cardwatch.streaming.upsert import VersionedTable
 
 
 def key_of(row, columns):
@@ -67,6 +73,35 @@ def test_minute_windows_equal_batch_counts(spark, tables):
     assert got == {k: (m, v, a, round(amt, 6)) for k, (m, v, a, amt) in want.items()}
 
 
+def test_minute_windows_do_not_depend_on_batches(spark, tables, tmp_path):
+    lr.log(spark, tables).repartition(5).write.parquet(str(tmp_path / "txn_messages.parquet"))
+    log = ArchivedLog(str(tmp_path / "txn_messages.parquet"), max_files_per_trigger=1)
+    table = VersionedTable(str(tmp_path / "windows"), ["window_start"])
+    forest = frozen_forest(spark, tables)
+    query = run_available(scoring.minute_window_writer(spark, log, forest, table, str(tmp_path / "checkpoint")))
+    assert committed_batches(query) >= 5
+    assert table.read(spark).agg(F.sum("messages")).first()[0] == lr.log(spark, tables).count()
+
+
+def test_scoring_runs_until_interrupted(spark, tables, tmp_path, monkeypatch):
+    lr.log(spark, tables).repartition(3).write.parquet(str(tmp_path / "txn_messages.parquet"))
+    scores, bad = SinkPaths.under(str(tmp_path), "scores"), SinkPaths.under(str(tmp_path), "bad")
+    log, forest = ArchivedLog(str(tmp_path / "txn_messages.parquet"), max_files_per_trigger=1), frozen_forest(spark, tables)
+    naps = iter(range(40))
+
+    def interrupted_later(_):
+        if next(naps) == 20:
+            raise KeyboardInterrupt
+        sleep(0.2)
+
+    sleep = time.sleep
+    monkeypatch.setattr(runner.time, "sleep", interrupted_later)
+    runner.run_until_interrupted(scoring.scoring_writers(spark, log, forest, scores, bad), "0 seconds")
+    monkeypatch.undo()
+    scoring.run_scoring(spark, log, forest, scores, bad)
+    assert spark.read.parquet(scores.path).count() + spark.read.parquet(bad.path).count() == lr.log(spark, tables).count()
+
+
 def test_fail_fast_stops_on_invalid_payload(spark, tables):
     row = sj.score_stream_fail_fast(spark, tables).collect()[0]
     assert row.failed and "cannot be scored" in row.error
