@@ -14,8 +14,8 @@ block by block, from a cover sample:
   block has the same core, none of its windows occurs elsewhere; if another has
   the same hull, all do. Hashes of cores and hulls serve as ranks: blocks are
   compared by them alone, however long the texts go on alike.
-* Only blocks in which a repeated passage begins or ends are left. Their
-  windows are compared one by one.
+* Only blocks in which a repeated passage begins or ends are left. They are cut
+  into smaller blocks and compared again, and at last window by window.
 
 Every comparison is a count per hash, so a passage that a third of all
 documents share needs no task of its own, and no text is shuffled to compare it.
@@ -28,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.llm.textbytes import HashedBytes, byte_view, mixed, text_slices
@@ -38,12 +38,12 @@ from cardwatch.session import ensure_checkpoint_dir
 SIZE = 400
 #: Bytes hashed at each place to choose the sample from.
 SEED_BYTES = 16
-#: Offsets of a window's start from its sampled place are cut into blocks of so many.
-BLOCK = 128
-#: Documents whose passages are sent to every task at most; more are joined by a shuffle.
-BROADCAST_DOCUMENTS = 400_000
+#: Windows in a block at most: at first, then for the blocks that are still open, and at last.
+WIDTHS = (128, 16, 1)
+#: Places in texts that are sent to every task at most; more are joined by a shuffle.
+BROADCAST_PLACES = 1_000_000
 
-PLACES = "row long, start int, windows int"
+BLOCKS = "core long, hull long, row long, start int, windows int, sampled int"
 SPANS = "array<struct<start: int, stop: int>>"
 
 
@@ -56,35 +56,44 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(onward[:count], upto[width - 1 : width - 1 + count])
 
 
-def blocks_of(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """The blocks of all windows of texts that lie in a row in ``data``.
-
-    Returns, per block: the text's number, the first window, the number of
-    windows, and the hashes of core and hull. A hull that would leave its text
-    has a hash of its own.
-    """
+def sampled_places(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For all windows of the texts that lie in a row in ``data``: the text's number, the start, and the sampled place."""
     if len(data) < size:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
-    hashed = HashedBytes(data)
+        return (np.zeros(0, np.int64),) * 3
     places = np.arange(len(data) - SEED_BYTES + 1)
     # High bits of the hash, then the place: of equal hashes the first counts.
-    ranked = (hashed.of(places, places + SEED_BYTES) >> np.uint64(32) << np.uint64(32)) | places.astype(np.uint64)
-    sampled = (_lowest(ranked, size - SEED_BYTES + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    ranked = (HashedBytes(data).of(places, places + SEED_BYTES) >> np.uint64(32) << np.uint64(32)) | places.astype(np.uint64)
+    lowest = (_lowest(ranked, size - SEED_BYTES + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     counts = np.maximum(np.diff(offsets) - size + 1, 0)
-    text = np.repeat(np.arange(len(counts)), counts)
     window = np.arange(counts.sum()) + np.repeat(offsets[:-1] - (np.cumsum(counts) - counts), counts)
-    sampled = sampled[window]
-    block = (sampled - window) // BLOCK
+    return np.repeat(np.arange(len(counts)), counts), window, lowest[window]
+
+
+def _cut_into_blocks(
+    data: np.ndarray, offsets: np.ndarray, rows: np.ndarray, windows: tuple[np.ndarray, np.ndarray, np.ndarray], width: int, size: int
+) -> pa.RecordBatch:
+    """Blocks of at most ``width`` neighbouring windows with one sampled place, with the hashes of core and hull.
+
+    A hull that would leave its text has a hash of its own.
+    """
+    text, window, sampled = windows
+    block = (sampled - window) // width
     first = np.flatnonzero((np.diff(sampled, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
-    windows = np.diff(first, append=len(window))
+    count = np.diff(first, append=len(window))
     text, start, sampled, block = text[first], window[first], sampled[first], block[first]
-    nearest = sampled - block * BLOCK
-    furthest = np.minimum(nearest - BLOCK + 1, nearest)
+    nearest = sampled - block * width
+    furthest = nearest - width + 1
+    hashed = HashedBytes(data)
     # With the block's number: neighbouring blocks of two sampled places can have the same core.
-    core = mixed(hashed.of(nearest, furthest + size) + block.astype(np.uint64))
+    core = mixed(hashed.of(nearest, np.maximum(furthest + size, 0)) + block.astype(np.uint64))
     inside = (furthest >= offsets[text]) & (nearest + size <= offsets[text + 1])
-    hull = np.where(inside, hashed.of(np.maximum(furthest, 0), np.minimum(nearest + size, len(data))), mixed(start.astype(np.uint64) ^ core))
-    return text, start, windows, core, hull
+    hull = hashed.of(np.maximum(furthest, 0), np.minimum(nearest + size, len(data)))
+    hull = np.where(inside, hull, mixed(start.astype(np.uint64) ^ rows[text].view(np.uint64)))
+    begin = offsets[text]
+    return pa.RecordBatch.from_arrays(
+        [_longs(core), _longs(hull), pa.array(rows[text])] + [pa.array(x.astype(np.int32)) for x in (start - begin, count, sampled - begin)],
+        names=["core", "hull", "row", "start", "windows", "sampled"],
+    )
 
 
 def _longs(values: np.ndarray) -> pa.Array:
@@ -97,67 +106,69 @@ def _identified(documents: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def _all_blocks(rows: DataFrame, size: int) -> DataFrame:
+    """The blocks of all windows of all texts."""
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             data, offsets = byte_view(batch.column("text"))
-            own = batch.column("row").to_numpy()
-            text, start, windows, core, hull = blocks_of(data, offsets, size)
-            start = start - offsets[text]
-            hull = np.where(hull == 0, np.uint64(1), hull)
-            yield pa.RecordBatch.from_arrays(
-                [_longs(core), _longs(hull), pa.array(own[text]), pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32))],
-                names=["core", "hull", "row", "start", "windows"],
-            )
-
-    return rows.select("text", "row").mapInArrow(scan, f"core long, hull long, {PLACES}")
+            yield _cut_into_blocks(data, offsets, batch.column("row").to_numpy(), sampled_places(data, offsets, size), WIDTHS[0], size)
 
+    return rows.select("text", "row").mapInArrow(scan, BLOCKS)
 
-def _by_document(places: DataFrame) -> DataFrame:
-    """One row per document with the list of its ``places``; broadcast when they are counted to be few."""
-    gathered = places.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("places")).checkpoint()
-    return F.broadcast(gathered) if gathered.count() <= BROADCAST_DOCUMENTS else gathered
 
-
-def _all_windows(rows: DataFrame, blocks: DataFrame, size: int) -> DataFrame:
-    """``row``, ``start`` and the hash of every window of some blocks."""
+def _smaller_blocks(rows: DataFrame, blocks: DataFrame, width: int, size: int) -> DataFrame:
+    """The windows of some blocks in blocks of at most ``width``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             data, offsets = byte_view(batch.column("text"))
-            hashed = HashedBytes(data)
             places = batch.column("places")
-            flat = places.flatten()
-            start = pc.struct_field(flat, "start").to_numpy().astype(np.int64)
-            count = pc.struct_field(flat, "stop").to_numpy() - start
-            text = np.repeat(np.repeat(np.arange(len(places)), pc.list_value_length(places).to_numpy()), count)
-            start = np.arange(count.sum()) + np.repeat(start - (np.cumsum(count) - count), count)
-            at = offsets[text] + start
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(batch.column("row").to_numpy()[text]), pa.array(start.astype(np.int32)), _longs(hashed.of(at, at + size))], names=["row", "start", "hash"]
-            )
+            own = {name: pc.struct_field(places.flatten(), name).to_numpy().astype(np.int64) for name in ("start", "windows", "sampled")}
+            text = np.repeat(np.arange(len(places)), pc.list_value_length(places).to_numpy())
+            count = own["windows"]
+            window = np.arange(count.sum()) + np.repeat(offsets[text] + own["start"] - (np.cumsum(count) - count), count)
+            windows = (np.repeat(text, count), window, np.repeat(offsets[text] + own["sampled"], count))
+            yield _cut_into_blocks(data, offsets, batch.column("row").to_numpy(), windows, width, size)
+
+    # Equal rows have equal blocks, and only one of them was left open: its windows are wanted once.
+    once = _by_document(blocks, "start", "windows", "sampled")
+    return rows.join(once, "row").select("text", "row", "places").mapInArrow(scan, BLOCKS).distinct()
 
-    wanted = _by_document(blocks.select("row", "start", (F.col("start") + F.col("windows")).alias("stop")))
-    # Equal rows have equal windows; one of them is asked, and the others were counted with the blocks.
-    return rows.join(wanted, "row").select("text", "row", "places").mapInArrow(scan, "row long, start int, hash long")
+
+def _by_document(places: DataFrame, *columns: str) -> DataFrame:
+    """One row per document with the list of its ``places``; broadcast when they are counted to be few."""
+    gathered = places.groupBy("row").agg(F.array_sort(F.collect_set(F.struct(*columns))).alias("places")).checkpoint()
+    count = gathered.agg(F.sum(F.size("places"))).first()[0] or 0
+    return F.broadcast(gathered) if count <= BROADCAST_PLACES else gathered
 
 
 def repeated_passages(rows: DataFrame, size: int) -> DataFrame:
     """``row``, ``start`` and ``stop`` of passages that together cover every repeated window."""
-    blocks = _all_blocks(rows, size)
-    shared = blocks.groupBy("core").count().where("count > 1").select("core")
-    blocks = blocks.join(shared, "core").checkpoint()
-    hulls = blocks.groupBy("core", "hull").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start")).alias("first"))
-    kinds = hulls.groupBy("core").agg((F.count("*") > 1).alias("mixed"))
-    judged = blocks.join(hulls.join(kinds, "core"), ["core", "hull"]).select(
-        *("row", "start", "windows", "mixed"), (F.col("copies") > 1).alias("repeated"), (F.struct("row", "start") == F.col("first")).alias("is_first")
-    ).checkpoint()
-    whole = judged.where("repeated").select("row", "start", (F.col("start") + F.col("windows") - 1 + size).alias("stop"))
-    # Blocks with one core and several hulls: one of each hull, to compare window by window.
-    open_blocks = judged.where("mixed and (is_first or not repeated)").select("row", "start", "windows").distinct()
-    windows = _all_windows(rows, open_blocks, size).distinct().checkpoint()
-    again = windows.groupBy("hash").count().where("count > 1").select("hash")
-    single = windows.join(again, "hash").select("row", "start", (F.col("start") + size).alias("stop"))
-    return whole.unionByName(single)
+    blocks, found = _all_blocks(rows, size), None
+    for level, width in enumerate(WIDTHS):
+        shared = blocks.groupBy("core").count().where("count > 1").select("core")
+        blocks = blocks.join(shared, "core").checkpoint()
+        hulls = blocks.groupBy("core", "hull").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start")).alias("first"))
+        kinds = hulls.groupBy("core").agg((F.count("*") > 1).alias("mixed"))
+        judged = blocks.join(hulls.join(kinds, "core"), ["core", "hull"]).select(
+            *("row", "start", "windows", "sampled", "mixed"), (F.col("copies") > 1).alias("repeated"), (F.struct("row", "start") == F.col("first")).alias("is_first")
+        ).where("mixed or repeated").checkpoint()
+        whole = judged.where("repeated").select("row", "start", (F.col("start") + F.col("windows") - 1 + size).alias("stop"))
+        found = whole if found is None else found.unionByName(whole)
+        if level + 1 < len(WIDTHS):
+            # Blocks with one core and several hulls: one of each hull, to compare in smaller parts.
+            still_open = judged.where("mixed and (is_first or not repeated)")
+            blocks = _smaller_blocks(rows, still_open, WIDTHS[level + 1], size)
+    return found
+
+
+def _merged(places: DataFrame) -> DataFrame:
+    """Overlapping and adjoining places of each document as one."""
+    in_order = Window.partitionBy("row").orderBy("start", "stop")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = places.withColumn("begins", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+    runs = begins.withColumn("run", F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy("row", "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
 
 
 def cut_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", size: int = SIZE) -> DataFrame:
@@ -171,7 +182,7 @@ def cut_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", s
     """
     ensure_checkpoint_dir(documents.sparkSession)
     rows = _identified(documents, key, text)
-    found = _by_document(repeated_passages(rows, size).distinct())
+    found = _by_document(_merged(repeated_passages(rows, size)), "start", "stop")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
