@@ -18,7 +18,7 @@ WINDOW = 10
 #: Bytes of test items that tasks search for in one pass over the documents.
 PASS_BYTES = 16 << 20
 #: Indexed words after which a task searches a shard and begins the next.
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 18
 
 _SIGNS = np.arange(256, dtype=np.uint8)
 _SIGNS[65:91] += 32

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that a task turns into numpy arrays at a time. A longer text is taken alone, whole.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

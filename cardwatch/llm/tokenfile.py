@@ -44,8 +44,10 @@ PACKED_SHARE = 0.9
 CHUNK_IDS = 1 << 18
 #: Chunks whose places are sent to every reading task at most; those of more are joined by a shuffle.
 BROADCAST_CHUNKS = 1_000_000
-#: Bytes of text whose distinct words a task encodes together.
-ENCODED_BYTES = 32 << 20
+#: Bytes of text that a task encodes at a time.
+ENCODED_BYTES = 2 << 20
+#: Words whose ids a task remembers; beyond that it forgets them all and begins again.
+REMEMBERED = 1 << 20
 WORD_AND_PUNCTUATION = r"^(?P<stem>.*[A-Za-z])(?P<tail>[[:punct:]]+)$"
 END_OF_DOCUMENT = 2
 
@@ -112,8 +114,8 @@ class WordEncoder:
 
     Such a tokenizer gives a text the ids of its words in a row, and a word that
     ends in punctuation after an ASCII letter those of its two parts. Each
-    distinct part of the texts given is therefore encoded once, in lower case if
-    the tokenizer folds case. Texts that hold a special token are encoded whole.
+    distinct part is therefore encoded once and its ids remembered, in lower case
+    if the tokenizer folds case. Texts that hold a special token are encoded whole.
     """
 
     def __init__(self, tokenizer: str):
@@ -124,6 +126,28 @@ class WordEncoder:
         rules = json.loads(tokenizer)
         self._special = [x["content"] for x in rules["added_tokens"]]
         self._folds_case = '"Lowercase"' in json.dumps(rules["normalizer"])
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.string())
+        self._ids = np.zeros(0, np.uint32)
+        self._starts = self._lengths = np.zeros(0, np.int64)
+
+    def _remember(self, parts: pa.Array) -> np.ndarray:
+        """The place of each of the distinct parts among those remembered, after encoding the new ones."""
+        if len(self._known) > REMEMBERED:
+            self._forget()
+        found = pc.index_in(parts, self._known)
+        new = pc.is_null(found).to_numpy(zero_copy_only=False)
+        places = pc.fill_null(found, 0).to_numpy().astype(np.int64)
+        if new.any():
+            places[new] = len(self._known) + np.arange(new.sum())
+            added = parts.filter(pa.array(new))
+            ids, lengths = self._encode_parts(added)
+            self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
+            self._known = pa.concat_arrays([self._known, added])
+            self._ids, self._lengths = np.concatenate([self._ids, ids]), np.concatenate([self._lengths, lengths])
+        return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts (none null) in a row, and how many belong to each text."""
@@ -139,13 +163,12 @@ class WordEncoder:
         stems = pc.coalesce(pc.struct_field(split, "stem"), distinct.dictionary)
         tails = pc.fill_null(pc.struct_field(split, "tail"), "")
         parts = pa.concat_arrays([stems, tails]).dictionary_encode()
-        ids, lengths = self._encode_parts(parts.dictionary)
-        starts = np.cumsum(lengths) - lengths
+        places = self._remember(parts.dictionary)
 
-        part = parts.indices.to_numpy().reshape(2, -1).T[distinct.indices.to_numpy()].reshape(-1)
-        lengths = lengths[part]
+        part = places[parts.indices.to_numpy()].reshape(2, -1).T[distinct.indices.to_numpy()].reshape(-1)
+        lengths = self._lengths[part]
         upto = np.concatenate([[0], np.cumsum(lengths)])
-        ids = ids[np.repeat(starts[part] - upto[:-1], lengths) + np.arange(upto[-1])]
+        ids = self._ids[np.repeat(self._starts[part] - upto[:-1], lengths) + np.arange(upto[-1])]
         ends = upto[2 * np.cumsum(pc.list_value_length(words).to_numpy())]
         counts = np.diff(ends, prepend=0)
         if whole.any():
@@ -166,10 +189,10 @@ class WordEncoder:
         texts, plain = parts.take(pa.array(order)).to_pylist(), int(letters.sum())
         ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         joined = [" ".join(texts[i : min(i + 1000, plain)]) for i in range(0, plain, 1000)]
-        for found in self._tokenizer.encode_batch(joined, add_special_tokens=False):
+        for found in self._encoded(joined, 10):
             ids.append(np.array(found.ids, np.uint32))
             counts.append(np.bincount(np.array(found.word_ids, np.int64)))
-        others = [found.ids for found in self._tokenizer.encode_batch(texts[plain:], add_special_tokens=False)]
+        others = [found.ids for found in self._encoded(texts[plain:], 10_000)]
         ids.append(np.array([i for own in others for i in own], np.uint32))
         counts.append(np.array([len(own) for own in others], np.int64))
         found, lengths = np.concatenate(ids), np.concatenate(counts)
@@ -178,6 +201,11 @@ class WordEncoder:
         upto = np.cumsum(sorted_lengths)
         return found[np.repeat(starts - (upto - sorted_lengths), sorted_lengths) + np.arange(len(found))], sorted_lengths
 
+    def _encoded(self, texts: list[str], most: int) -> Iterator:
+        """Each text encoded, ``most`` texts at a time: the tokenizer's results take far more memory than their ids."""
+        for i in range(0, len(texts), most):
+            yield from self._tokenizer.encode_batch(texts[i : i + most], add_special_tokens=False)
+
 
 def write_tokens(documents: DataFrame, path: str, tokenizer: str, key: str = "doc_id", text: str = "text", end: int = END_OF_DOCUMENT) -> None:
     """Write every whole text's ids and ``end`` to files under ``path``, in ascending order of ``key``.

@@ -17,8 +17,8 @@ from cardwatch.sources.tables import table_path
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: texts that are null, hold no letter or fit two languages alike."""
-    rows = docs.select("text", F.struct("*").alias("row"))
-    found = language.identify(rows, language.fit(docs))
+    rows = docs.select(F.struct("*").alias("row"))
+    found = language.identify(rows, language.fit(docs), "row.text")
     return found.where((F.col("lang_pred") != language.UNDETERMINED) & ~F.col("ambiguous")).select("row.*")
 
 
