@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.operators.ordered import running_totals
+from cardwatch.session import ensure_checkpoint_dir
 
 
 def usable(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
@@ -34,8 +35,13 @@ def score_counts(df: DataFrame, group: Sequence[str], score: str, label: str, we
 
 
 def cumulative(counts: DataFrame, group: Sequence[str], bounds_by: Sequence[str] | None = None) -> DataFrame:
-    """Counts plus ``p_before``/``n_before`` (lower scores) and group totals."""
-    return running_totals(counts, group, "score", ["p", "n"], bounds_by=bounds_by)
+    """Counts plus ``p_before``/``n_before`` (lower scores) and group totals.
+
+    The ordered scan reads its input several times, so the counts are
+    checkpointed: the rows behind them are scored and counted once.
+    """
+    ensure_checkpoint_dir(counts.sparkSession)
+    return running_totals(counts.checkpoint(), group, "score", ["p", "n"], bounds_by=bounds_by)
 
 
 def auc_from_counts(counts: DataFrame, group: Sequence[str], bounds_by: Sequence[str] | None = None) -> DataFrame:
