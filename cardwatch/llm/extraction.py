@@ -6,7 +6,8 @@ on each of its pages share an occurrence vector and form an equivalence class.
 The class that is on every page once is the template's frame; what lies between
 its sections are slots. Classes that are on many pages, with several tokens at a
 time, are parts that the template puts on some pages only, such as notices.
-The main text is the slot that holds most of the host's text.
+Text of a class that has a section too is the template's; all other text
+fills its slots and belongs to the page.
 """
 
 from __future__ import annotations
@@ -25,8 +26,6 @@ from cardwatch.session import ensure_checkpoint_dir
 
 #: A text block belongs to the template if it is on so many different pages, and on this share of its host's pages.
 LEAST_PAGES, LEAST_SHARE = 5, 0.1
-#: The main slot holds this share of the host's text that is not boilerplate by its element or name.
-MAIN_SHARE = 0.6
 #: Hosts whose templates are sent to every task at most; those of more are joined by a shuffle.
 BROADCAST_HOSTS = 50_000
 
@@ -114,32 +113,28 @@ def host_of(url: str) -> Column:
 
 
 def _tokens(pages: DataFrame) -> DataFrame:
-    """Per different page of a host and token: how often it occurs, and the text it holds if it is a section."""
+    """Per different page of a host and token: how often it occurs."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
             rows = []
             for host, page, html in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "html"))):
                 parsed = Page(html or "")
-                held: dict[int, int] = {}
                 texts: dict[int, int] = {}
                 for text, path in parsed.blocks:
                     texts[token] = texts.get(token := _text_token(text, path), 0) + 1
-                    for section in path:
-                        held[section] = held.get(section, 0) + len(text)
-                total = sum(len(text) for text, _ in parsed.blocks)
-                rows += [(host, page, token, True, n, held.get(token, 0), total, len(parsed.sections)) for token, n in parsed.sections.items()]
-                rows += [(host, page, token, False, n, 0, 0, 0) for token, n in texts.items()]
-            names = ["host", "page", "token", "section", "times", "chars", "page_chars", "width"]
-            types = [pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*rows) if rows else [[]] * 8, types)], names=names)
-
-    fields = "host string, page long, token long, section boolean, times long, chars long, page_chars long, width long"
+                rows += [(host, page, token, True, n) for token, n in parsed.sections.items()]
+                rows += [(host, page, token, False, n) for token, n in texts.items()]
+            names = ["host", "page", "token", "section", "times"]
+            types = [pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types)], names=names)
+
+    fields = "host string, page long, token long, section boolean, times long"
     return pages.select("host", "page", "html").mapInArrow(scan, fields).dropDuplicates(["host", "page", "token"])
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """``host``, ``main`` (the section that holds the main text, if one stands out) and ``fixed`` (the template's text tokens).
+    """``host`` and ``fixed`` (the template's text tokens).
 
     ``pages`` has ``host``, ``page`` (a hash of the page, so copies count once)
     and ``html``. Classes are found from sums over pages; no task needs all
@@ -150,13 +145,8 @@ def templates(pages: DataFrame) -> DataFrame:
     sizes = pages.groupBy("host").agg(F.count_distinct("page").alias("pages"))
     # Equal sets of (page, times) have equal sums of hashes: the fingerprint of the occurrence vector.
     vectors = tokens.groupBy("host", "token", "section").agg(
-        F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("support"), F.max("times").alias("times"), F.sum("chars").alias("chars"), F.sum("page_chars").alias("page_chars")
+        F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("support")
     ).join(sizes, "host").checkpoint()
-    frame = (
-        vectors.where((F.col("section")) & (F.col("support") == F.col("pages")) & (F.col("times") == 1) & (F.col("chars") >= MAIN_SHARE * F.col("page_chars")) & (F.col("chars") > 0))
-        .groupBy("host")
-        .agg(F.min_by("token", F.struct("chars", "token")).alias("main"))
-    )
     repeated = vectors.where((F.col("support") >= LEAST_PAGES) & (F.col("support") >= LEAST_SHARE * F.col("pages")))
     classes = repeated.groupBy("host", "vector").agg(F.count("*").alias("members"), F.max("section").alias("has_section"))
     fixed = (
@@ -165,7 +155,7 @@ def templates(pages: DataFrame) -> DataFrame:
         .groupBy("host")
         .agg(F.collect_list("token").alias("fixed"))
     )
-    return sizes.select("host").join(frame, "host", "left").join(fixed, "host", "left")
+    return sizes.select("host").join(fixed, "host", "left")
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -175,8 +165,7 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
     comments are left out; character references are decoded; white space within
     a block of text becomes one space, and blocks are joined by one. A page
     without article text (or null) has an empty text. Pages without a host in
-    their URL share one template. Where a page lacks its host's main section,
-    all its text outside boilerplate elements counts.
+    their URL share one template. Nothing else is left out.
     """
     ensure_checkpoint_dir(pages.sparkSession)
     given = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"), host_of(url).alias("host"), F.xxhash64(html).alias("page"))
@@ -187,12 +176,11 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
             texts = []
-            for page, main, fixed in zip(*(batch.column(c).to_pylist() for c in ("html", "main", "fixed"))):
+            for page, fixed in zip(*(batch.column(c).to_pylist() for c in ("html", "fixed"))):
                 parsed, fixed = Page(page or ""), set(fixed or ())
-                own = [x for x in parsed.blocks if main in x[1]] if main in parsed.sections else parsed.blocks
-                texts.append(" ".join(text for text, path in own if not fixed or _text_token(text, path) not in fixed))
+                texts.append(" ".join(text for text, path in parsed.blocks if not fixed or _text_token(text, path) not in fixed))
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("url"), pa.array(texts, pa.string())], names=["key", "url", "text"])
 
     kind = pages.schema[key].dataType.simpleString()
-    joined = given.join(known, "host").select("key", "url", "html", "main", "fixed")
+    joined = given.join(known, "host").select("key", "url", "html", "fixed")
     return joined.mapInArrow(scan, f"key {kind}, url string, text string").withColumnsRenamed({"key": key, "url": url})

@@ -165,6 +165,15 @@ def test_main_text_leaves_the_template_out(spark):
     assert got[8] == "" and got[9] == "plain text"
 
 
+def test_main_text_keeps_heading_and_lead_beside_the_body(spark):
+    body = " ".join(WORDS)
+    page = "<body><nav>Home</nav><article><h1>Title {0}</h1><p>Lead {0}</p><div class=body><p>{1} {0}</p></div></article><div class=box>All news</div></body>"
+    rows = [(i, f"http://{'a' if i < 8 else 'b'}.example/", page.format(i, body)) for i in range(9)]
+    got = {r.page_id: r.text for r in extraction.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"Title {i} Lead {i} {body} {i}" for i in range(8))
+    assert got[8] == f"Title 8 Lead 8 {body} 8 All news"
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [
         (1, "http://www.A.example/p/?b=2&a=1", 10, 200, {"ETag": '"v1"', "Content-Type": "text/html"}, "d1", 5),
