@@ -174,6 +174,22 @@ def test_main_text_keeps_heading_and_lead_beside_the_body(spark):
     assert got[8] == f"Title 8 Lead 8 {body} 8 All news"
 
 
+def test_main_text_is_not_hidden_by_names(spark):
+    story = " ".join(WORDS)
+    pages = {
+        f"<div class='content has-sidebar'><p>{story}</div>": story,
+        f"<main class='no-sidebar'><p>{story}</main><div class='sidebar'>Other</div>": story,
+        f"<article class='post comments-open comment'><p>{story}</article>": story,
+        f"<form id=page><div class='widget'><p>{story}</div><div class=ad>Buy</div></form>": story,
+        f"<article>Short</article><div id=comments>{story}</div>": "Short",
+        f"<div class=widget><main>Short</main></div><p>{story}": f"Short {story}",
+        f"<article><div class=header><h1>Title</h1></div><p>{story}<div class=share>Send</div></article>": f"Title {story}",
+    }
+    rows = [(i, f"http://{i}.example/", f"<html><body>{html}</body></html>") for i, html in enumerate(pages)]
+    got = {r.page_id: r.text for r in extraction.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(len(pages))] == list(pages.values())
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [
         (1, "http://www.A.example/p/?b=2&a=1", 10, 200, {"ETag": '"v1"', "Content-Type": "text/html"}, "d1", 5),
