@@ -124,6 +124,19 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, documents, tmp_path):
         start += len(ids)
 
 
+def test_ids_stay_with_words_whose_letters_the_tokenizer_expands():
+    import os
+
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    rules = open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read()
+    texts = ["river \u0130stanbul stone", "\u092a\u095c\u0928 lamp", "\u0130\u0130 \ufb01ne \u095c window"]
+    ids, counts = tokenfile.WordEncoder(rules).encode(pa.array(texts))
+    expected = [Tokenizer.from_str(rules).encode(text, add_special_tokens=False).ids for text in texts]
+    assert [list(x) for x in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
 def test_near_vectors(spark):
     random = np.random.default_rng(4)
     centres = random.standard_normal((6, 16))
