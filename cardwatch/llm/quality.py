@@ -1,140 +1,151 @@
-"""Text quality by perplexity: an interpolated modified Kneser-Ney model of trusted text.
+"""Text quality by perplexity: an interpolated modified Kneser-Ney model of trusted text's words.
 
-The model predicts each sign of a text from the three before it. Signs are 64
-classes of bytes, so the model has at most 64^4 entries, whatever the corpus and
-its languages; in practice a few hundred thousand. Counting, continuation counts
-and smoothing are DataFrame aggregations and joins on the n-gram's context.
+The model predicts each word or punctuation mark from the two before it. Its
+tables grow with the trusted text, so no task holds them: counting, continuation
+counts and smoothing are DataFrame aggregations and joins. A text's probability
+is a sum of one score per n-gram that the model knows, of each order, so that
+documents need a single join on their n-grams.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.textbytes import byte_view, text_slices
+from cardwatch.llm.textbytes import HashedBytes, byte_view, mixed, text_slices
 from cardwatch.session import ensure_checkpoint_dir
 
-ORDER, SIGNS = 4, 64
-#: Documents stay if their perplexity is at most MARGIN times this quantile of their language's trusted documents.
-QUANTILE, MARGIN = 0.95, 1.3
+ORDER = 3
+#: Documents stay if their perplexity is at most this quantile of their language's trusted documents.
+QUANTILE = 0.95
+#: Sums of the same scores in another order differ by less than this share.
+ROUNDING = 1e-9
+#: Bytes of text whose n-grams a task counts together.
+COUNTED_BYTES = 4 << 20
+#: What stands before and after a text.
+START, END = np.uint64(1), np.uint64(2)
 
 
-def _sign_table() -> np.ndarray:
-    """The class of each byte; 0 stands before and after a text.
+def _grams(texts: pa.Array) -> list[tuple[np.ndarray, ...]]:
+    """For each order from 1: the n-grams' hashes, those of their contexts and of their ends, and their texts' numbers.
 
-    a-z have a class each, A-Z one together, digits one; space, line end and ten
-    marks have their own, other ASCII shares one. Bytes of longer characters are
-    told apart by their low bits: 16 classes for the last ones, 5 for the first.
+    The context of an n-gram is all but its last word, its end all but its first.
     """
-    signs = np.full(256, 40, np.int64)
-    signs[97:123] = np.arange(1, 27)
-    signs[65:91], signs[48:58] = 27, 28
-    for i, mark in enumerate(b" \n.,!?'-*%#$"):
-        signs[mark] = 29 + i if i < 11 else 41
-    signs[128:192] = 42 + np.arange(64) % 16
-    signs[192:] = 58 + np.arange(64) % 5
-    return signs
-
-
-_SIGN = _sign_table()
-
-
-def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each sign of each text, with one sign 0 after it, and the texts' lengths in signs."""
-    lengths = np.diff(offsets) + 1
-    ends = np.cumsum(lengths + ORDER - 1)
-    spaced = np.zeros(ends[-1] if len(ends) else 0, np.int64)
-    text = np.repeat(np.arange(len(lengths)), lengths - 1)
-    spaced[np.arange(len(data)) + (text + 1) * (ORDER - 1) + text] = _SIGN[data]
-    size = max(0, len(spaced) - ORDER + 1)
-    grams = reduce(lambda total, i: total * SIGNS + spaced[i : size + i], range(ORDER), np.zeros(size, np.int64))
-    kept = np.ones(size + ORDER - 1, bool)
-    for i in range(1, ORDER):
-        kept[ends - i] = False
-    return grams[kept[:size]], lengths
-
-
-def count_grams(documents: DataFrame, text: str) -> DataFrame:
-    """``gram`` (a number in base 64) and ``n``, its count over all whole texts."""
+    spaced = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"([[:punct:]])", r" \1 ")
+    words = pc.list_flatten(split := pc.ascii_split_whitespace(pc.ascii_trim_whitespace(spaced))).dictionary_encode()
+    data, offsets = byte_view(words.dictionary)
+    known = HashedBytes(data).of(offsets[:-1], offsets[1:])
+    filled = (offsets[1:] > offsets[:-1])[words.indices.to_numpy()]
+    own = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())[filled]
+    signs = np.full(len(own) + 2 * len(texts), END)
+    signs[np.arange(len(own)) + 2 * own + 1] = known[words.indices.to_numpy()][filled]
+    text = np.repeat(np.arange(len(texts)), np.bincount(own, minlength=len(texts)) + 2)
+    signs[np.flatnonzero(np.diff(text, prepend=-1))] = START
+    grams = mixed(signs)
+    found = [(grams, np.zeros_like(grams), grams, text)]
+    for order in range(2, ORDER + 1):
+        context, end = grams[:-1], grams[1:]
+        grams = mixed(context * np.uint64(2 * order + 1) + signs[order - 1 :])
+        whole = text[order - 1 :] == text[: 1 - order]
+        found.append((grams[whole], context[whole], end[whole], text[order - 1 :][whole]))
+    return found
+
+
+def count_grams(trusted: DataFrame, text: str) -> DataFrame:
+    """``size`` (2 or 3 words), ``gram``, ``context``, ``end`` and ``n``, the count over all whole texts."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            grams, n = np.unique(_grams(*byte_view(batch.column("text")))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], names=["gram", "n"])
-
-    return documents.select(F.col(text).alias("text")).mapInArrow(scan, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+        for batch in text_slices(batches, "text", COUNTED_BYTES):
+            for size, (grams, context, end, _) in enumerate(_grams(batch.column("text")), 1):
+                if size > 1:
+                    distinct, first, n = np.unique(grams, return_index=True, return_counts=True)
+                    columns = [np.full(len(n), size), *(x.view(np.int64) for x in (distinct, context[first], end[first])), n]
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["size", "gram", "context", "end", "n"])
 
+    rows = trusted.select(F.col(text).alias("text")).mapInArrow(scan, "size long, gram long, context long, end long, n long")
+    return rows.groupBy("size", "gram").agg(F.first("context").alias("context"), F.first("end").alias("end"), F.sum("n").alias("n"))
 
-def _smoothed(counts: DataFrame) -> DataFrame:
-    """``gram``, ``own`` (its discounted share of its context) and ``rest`` (what the context leaves to shorter ones).
 
-    The three discounts come from how many n-grams were seen once to four times.
-    """
+def _discount(counts: DataFrame) -> Column:
+    """What is taken from an n-gram's count; it follows from how many n-grams were seen once to four times."""
     seen = {r["n"]: r["count"] for r in counts.where("n <= 4").groupBy("n").count().collect()}
     n1, n2, n3, n4 = (max(seen.get(i, 0), 1) for i in range(1, 5))
     scale = n1 / (n1 + 2 * n2)
-    less = [min(max(d, 0.05), i) for i, d in ((1, 1 - 2 * scale * n2 / n1), (2, 2 - 3 * scale * n3 / n2), (3, 3 - 4 * scale * n4 / n3))]
-    discount = F.when(F.col("n") == 1, less[0]).when(F.col("n") == 2, less[1]).otherwise(less[2])
-    context = F.shiftright("gram", 6).alias("context")
-    contexts = counts.groupBy(context).agg(F.sum("n").alias("total"), F.sum(discount).alias("taken"))
-    return counts.withColumn("context", F.shiftright("gram", 6)).join(contexts, "context").select(
-        "gram", ((F.col("n") - discount) / F.col("total")).alias("own"), (F.col("taken") / F.col("total")).alias("rest")
-    )
+    less = [min(max(d, 0.05), 0.95 * i) for i, d in ((1, 1 - 2 * scale * n2 / n1), (2, 2 - 3 * scale * n3 / n2), (3, 3 - 4 * scale * n4 / n3))]
+    return F.when(F.col("n") == 1, less[0]).when(F.col("n") == 2, less[1]).otherwise(less[2])
+
 
+def fit(trusted: DataFrame, text: str = "text") -> tuple[DataFrame, float]:
+    """The model: ``gram`` and ``score`` of each known n-gram, and the logarithm of an unknown word's probability.
 
-def fit(trusted: DataFrame, text: str = "text") -> list[tuple[np.ndarray, ...]]:
-    """The model: for each order from 1 to 4, the seen n-grams with their ``own`` and ``rest`` shares."""
+    A text's log-probability is that of as many unknown words, plus the scores
+    of its known n-grams of every order: each says how much more likely its last
+    word is than the shorter n-gram tells, and what its context leaves to others.
+    """
     ensure_checkpoint_dir(trusted.sparkSession)
-    counts, model = count_grams(trusted, text).checkpoint(), []
-    for order in range(ORDER, 0, -1):
-        table = _smoothed(counts).toArrow()
-        model.insert(0, tuple(table.column(c).to_numpy() for c in ("gram", "own", "rest")))
-        # Below the highest order, what counts is after how many different signs an n-gram occurs.
-        counts = counts.groupBy((F.col("gram") % SIGNS ** (order - 1)).alias("gram")).agg(F.count("*").alias("n"))
-    return model
-
-
-def _log_shares(model: list[tuple[np.ndarray, ...]]) -> np.ndarray:
-    """The natural logarithm of every n-gram's probability given its context."""
-    shares = np.full(1, 1 / SIGNS, np.float32)
-    for order, (grams, own, rest) in enumerate(model, 1):
-        left = np.ones(SIGNS ** (order - 1), np.float32)
-        left[grams >> 6] = rest
-        # A context's share of the next sign falls back on that of the context without its first sign.
-        shorter = np.resize(shares, SIGNS**order).reshape(-1, SIGNS)
-        shares = (left[:, None] * shorter).reshape(-1)
-        shares[grams] += own.astype(np.float32)
-    return np.log(shares, out=shares)
-
-
-def perplexities(documents: DataFrame, model: list[tuple[np.ndarray, ...]], text: str = "text") -> DataFrame:
-    """``documents`` without ``text``, with ``perplexity`` per sign of the whole text appended."""
-    sent = documents.sparkSession.sparkContext.broadcast(model)
+    seen = count_grams(trusted, text).checkpoint()
+    triples, pairs = seen.where("size = 3"), seen.where("size = 2")
+    # Below the highest order, what counts is after how many different words an n-gram occurs; at a text's start, how often.
+    before = triples.groupBy(F.col("end").alias("gram")).agg(F.count("*").alias("before"))
+    pairs = pairs.join(before, "gram", "left").select("gram", "context", "end", F.coalesce("before", "n").alias("n")).checkpoint()
+    words = pairs.groupBy(F.col("end").alias("gram")).agg(F.count("*").alias("n")).checkpoint()
+    less = _discount(words)
+    total, taken, size = words.agg(F.sum("n"), F.sum(less), F.count("*")).first()
+    unknown = taken / total / (size + 1) if total else 1.0
+    shares = words.select("gram", ((F.col("n") - less) / F.lit(total or 1) + unknown).alias("share"))
+    gains = shares.select("gram", F.log(F.col("share") / unknown).alias("score"))
+    for counts in (pairs, triples):
+        less = _discount(counts)
+        rests = counts.groupBy("context").agg((F.sum(less) / F.sum("n")).alias("rest"), F.sum("n").alias("total"))
+        left = rests.select(F.col("context").alias("gram"), F.log("rest").alias("score"))
+        fallback = shares.select(F.col("gram").alias("end"), F.col("share").alias("shorter"))
+        known = counts.join(rests, "context").join(fallback, "end").withColumn("share", (F.col("n") - less) / F.col("total") + F.col("rest") * F.col("shorter"))
+        shares = known.select("gram", "share", (F.log("share") - F.log(F.col("rest") * F.col("shorter"))).alias("score")).checkpoint()
+        gains = gains.unionAll(left).unionAll(shares.select("gram", "score"))
+    return gains.groupBy("gram").agg(F.sum("score").alias("score")).checkpoint(), float(np.log(unknown))
+
+
+def perplexities(documents: DataFrame, model: tuple[DataFrame, float], text: str = "text") -> DataFrame:
+    """``documents`` without ``text``, with ``perplexity`` per word of the whole text appended."""
+    scores, unknown = model
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = None
-        for batch in text_slices(batches, text):
-            logs = _log_shares(sent.value) if logs is None else logs
-            grams, lengths = _grams(*byte_view(batch.column(text)))
-            sums = np.add.reduceat(logs[grams], np.cumsum(lengths) - lengths, dtype=np.float64)
-            kept = batch.drop_columns([text])
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(np.exp(-sums / lengths))], names=[*kept.schema.names, "perplexity"])
-
-    return documents.mapInArrow(scan, documents.drop(text).withColumn("perplexity", F.lit(0.0)).schema)
+        for batch in text_slices(batches, "text", COUNTED_BYTES):
+            found, ids = _grams(batch.column("text")), batch.column("_text").to_numpy()
+            grams, owners = (np.concatenate([x[i] for x in found]) for i in (0, 3))
+            order = np.argsort(grams, kind="stable")
+            grams, owners = grams[order].view(np.int64), ids[owners[order]]
+            first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+            lengths = np.bincount(found[0][3], minlength=len(ids)) - 1
+            ends = np.concatenate([first, len(grams) + np.arange(len(ids) + 1)]).astype(np.int32)
+            sizes = pa.concat_arrays([pa.nulls(len(first), pa.int64()), pa.array(lengths, pa.int64())])
+            texts = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([owners, ids])))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([grams[first], ids])), texts, sizes], names=["gram", "texts", "words"])
+
+    given = documents.withColumn("_text", F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
+    grams = given.select(F.col(text).alias("text"), "_text").mapInArrow(scan, "gram long, texts array<long>, words long")
+    # Copies of a text add to its sums alike, so their quotient stays.
+    sums = (
+        grams.join(scores, "gram", "left").where("score is not null or words is not null")
+        .select(F.explode("texts").alias("_text"), F.when(F.col("words").isNull(), F.col("score")).alias("score"), "words")
+        .groupBy("_text").agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("score"), F.sum("words").alias("words"))
+    )
+    perplexity = F.exp(-(F.col("score") / F.col("words") + unknown)).alias("perplexity")
+    return given.drop(text).join(sums.select("_text", perplexity), "_text").drop("_text")
 
 
 def judge(
-    documents: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", quantile: float = QUANTILE, margin: float = MARGIN
+    documents: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", quantile: float = QUANTILE
 ) -> DataFrame:
     """``key``, ``language``, ``perplexity``, ``threshold`` and ``keep`` for every document.
 
     The model learns from four fifths of the ``trusted`` documents. The
-    threshold is ``margin`` times the ``quantile`` of the others' perplexities
+    threshold is the ``quantile`` of the others' perplexities
     in the document's language, or in all languages where there are none (a null
     language is one of its own). A null text is an empty one. Without trusted
     documents to measure, everything is kept.
@@ -143,11 +154,11 @@ def judge(
     model = fit(trusted.where(~measured), text)
     score = lambda rows: perplexities(rows.select(F.col(key).alias("key"), F.col(language).alias("language"), F.col(text).alias("text")), model)
     known = score(trusted.where(measured)).select("language", "perplexity").checkpoint()
-    limit = margin * F.percentile_approx("perplexity", quantile, 10_000)
+    limit = F.percentile_approx("perplexity", quantile, 10_000)
     own = known.groupBy(F.coalesce("language", F.lit("")).alias("group")).agg(limit.alias("own"))
     overall = known.agg(limit).first()[0]
     scored = score(documents).withColumn("group", F.coalesce("language", F.lit(""))).join(own, "group", "left")
     threshold = F.coalesce("own", F.lit(overall).cast("double"))
     return scored.select(
-        F.col("key").alias(key), F.col("language").alias(language), "perplexity", threshold.alias("threshold"), F.coalesce(F.col("perplexity") <= threshold, F.lit(True)).alias("keep")
+        F.col("key").alias(key), F.col("language").alias(language), "perplexity", threshold.alias("threshold"), F.coalesce(F.col("perplexity") <= threshold * (1 + ROUNDING), F.lit(True)).alias("keep")
     )

@@ -170,6 +170,50 @@ def test_quality_tells_noise_from_prose(spark):
     assert all(got[i].keep for i in range(80)) and not got[1000].keep
 
 
+def test_quality_tells_word_order(spark):
+    line = " ".join(WORDS)
+    shuffled = " ".join(WORDS[::-1])
+    trusted = spark.createDataFrame([(i, f"{line} " * (2 + i % 3), "en", "s", 1) for i in range(60)], DOCUMENT)
+    rows = [(100, f"{line} {line}", "en", "s", 1), (101, f"{shuffled} {shuffled}", "en", "s", 1)]
+    got = {r.doc_id: r for r in quality.judge(spark.createDataFrame(rows, DOCUMENT), trusted).collect()}
+    assert got[100].keep and not got[101].keep
+
+
+def kneser_ney_perplexity(trusted, text):
+    """The textbook recursion over dictionaries."""
+    triples, pairs = (Counter(tuple(w[i : i + n]) for t in trusted for w in [["<", *t.split(), ">"]] for i in range(len(w) - n + 1)) for n in (3, 2))
+    before = Counter(t[1:] for t in triples)
+    pairs = {p: before.get(p, n) for p, n in pairs.items()}
+    levels = [{(w,): n for w, n in Counter(p[1] for p in pairs).items()}, pairs, triples]
+
+    def taken(level, n):
+        n1, n2, n3, n4 = (max(list(level.values()).count(i), 1) for i in range(1, 5))
+        d, i = n1 / (n1 + 2 * n2), min(n, 3)
+        return min(max(i - (i + 1) * d * (n2 / n1, n3 / n2, n4 / n3)[i - 1], 0.05), 0.95 * i)
+
+    def share(gram):
+        if not gram:
+            return 1 / (len(levels[0]) + 1)
+        level = levels[len(gram) - 1]
+        beside = [n for g, n in level.items() if g[:-1] == gram[:-1]]
+        if not beside:
+            return share(gram[1:])
+        own = level[gram] - taken(level, level[gram]) if gram in level else 0
+        return (own + sum(taken(level, n) for n in beside) * share(gram[1:])) / sum(beside)
+
+    assert abs(sum(share(("a", "b", w)) for w in (*(g[0] for g in levels[0]), "unknown")) - 1) < 1e-9
+    words = ["<", *text.split(), ">"]
+    return np.exp(-np.mean([np.log(share(tuple(words[max(0, i - 2) : i + 1]))) for i in range(1, len(words))]))
+
+
+def test_quality_perplexity_by_definition(spark):
+    trusted = ["a b a c", "a b b", "c a b", "b", "a b a b a c c", ""]
+    texts = ["a", "a b a c", "b b", "a zzz b", "", "c c a b a", "a"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    got = {r.i: r.perplexity for r in quality.perplexities(rows, quality.fit(spark.createDataFrame([(t,) for t in trusted], "text string"))).collect()}
+    assert [got[i] for i in range(len(texts))] == pytest.approx([kneser_ney_perplexity(trusted, t) for t in texts])
+
+
 def test_main_text_leaves_the_template_out(spark):
     page = "<html><head><title>T</title><script>x='<p>'</script></head><body><nav><a>Home</a></nav><div class='cookie-notice'>We use cookies</div><article><h1>{0}</h1><p>Text &amp; <b>more</b>  of {0}.<p>Last {0}</article><aside>Other</aside><div id=comments>Nice!</div><footer>(c)</footer></body></html>"
     rows = [(i, "http://a.example/x", page.format(i)) for i in range(8)] + [(8, None, None), (9, "::", "plain <i>te</i>xt")]
