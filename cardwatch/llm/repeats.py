@@ -74,7 +74,7 @@ def _cut_into_blocks(
 ) -> pa.RecordBatch:
     """Blocks of at most ``width`` neighbouring windows with one sampled place, with the hashes of core and hull.
 
-    A hull that would leave its text has a hash of its own.
+    A hull that would leave its text has a hash of its own, which only equal rows share.
     """
     text, window, sampled = windows
     block = (sampled - window) // width
@@ -88,8 +88,8 @@ def _cut_into_blocks(
     core = mixed(hashed.of(nearest, np.maximum(furthest + size, 0)) + block.astype(np.uint64))
     inside = (furthest >= offsets[text]) & (nearest + size <= offsets[text + 1])
     hull = hashed.of(np.maximum(furthest, 0), np.minimum(nearest + size, len(data)))
-    hull = np.where(inside, hull, mixed(start.astype(np.uint64) ^ rows[text].view(np.uint64)))
     begin = offsets[text]
+    hull = np.where(inside, hull, mixed((start - begin).astype(np.uint64) ^ rows[text].view(np.uint64)))
     return pa.RecordBatch.from_arrays(
         [_longs(core), _longs(hull), pa.array(rows[text])] + [pa.array(x.astype(np.int32)) for x in (start - begin, count, sampled - begin)],
         names=["core", "hull", "row", "start", "windows", "sampled"],

@@ -46,6 +46,14 @@ def test_repeated_passages(documents, nothing):
     assert repeats.cut_repeats(nothing).count() == 0
 
 
+def test_a_repeated_row_keeps_nothing(spark):
+    random = np.random.default_rng(8)
+    texts = [" ".join(random.choice(WORDS, 400))[:size] for size in (500, 2000)]
+    rows = [(i, text, "en", "s", 1) for i, text in enumerate(texts)]
+    got = repeats.cut_repeats(spark.createDataFrame([*rows, (5, "x" * 90, "en", "s", 1), *rows], DOCUMENT)).collect()
+    assert sorted((r.doc_id, len(r.kept)) for r in got) == [(0, 0), (0, 0), (1, 0), (1, 0), (5, 90)]
+
+
 def by_definition(text):
     words = (text or "").lower().split()
     if not words:
