@@ -62,18 +62,20 @@ def _nodes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def node_depths(nodes: DataFrame) -> DataFrame:
-    """(treeID, id, depth) for every node reachable from its tree's root, level by level."""
+    """(treeID, id, depth) for every node reachable from its tree's root, level by level; a deeper tree than MAX_TREE_DEPTH is an error."""
     edges = nodes.where(F.col("left") >= 0).select(
         F.col("treeID").alias("e_tree"), F.col("id").alias("parent"), F.explode(F.array("left", "right")).alias("child")
     )
     level = nodes.where(F.col("id") == 0).select("treeID", "id", F.lit(0).alias("depth"))
     levels = level
-    for depth in range(1, MAX_TREE_DEPTH + 1):
+    for depth in range(1, MAX_TREE_DEPTH + 2):
         level = level.join(edges, (level.treeID == edges.e_tree) & (level.id == edges.parent)).select(
             "treeID", F.col("child").alias("id"), F.lit(depth).alias("depth")
         )
         if level.isEmpty():
             break
+        if depth > MAX_TREE_DEPTH:
+            raise ValueError(f"a tree of the forest is deeper than {MAX_TREE_DEPTH} levels, or its nodes form a circle")
         levels = levels.unionByName(level)
     return levels
 

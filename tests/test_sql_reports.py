@@ -46,3 +46,12 @@ def test_report_matches_sql_on_odd_rows(spark, odd_tables, duck_odd, query, sql)
 def test_scoring_refuses_ambiguous_forest(spark, odd_tables, query):
     with pytest.raises(AmbiguousModelError):
         query(spark, odd_tables)
+
+
+def test_too_deep_a_tree_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(fr, "MAX_TREE_DEPTH", 2)
+    chain = lambda depth: [(0, 2 * i, 2 * i + 1, 2 * i + 2) for i in range(depth)] + [(0, 2 * i + 1, -1, -1) for i in range(depth)] + [(0, 2 * depth, -1, -1)]
+    nodes = lambda depth: spark.createDataFrame(chain(depth), "treeID int, id int, left int, right int")
+    assert max(r.depth for r in fr.node_depths(nodes(2)).collect()) == 2
+    with pytest.raises(ValueError, match="deeper than 2"):
+        fr.node_depths(nodes(3))
