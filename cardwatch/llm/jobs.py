@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import decontamination, extraction, language, linking, mixing, quality, repeats, simhash, tokenfile, vectors
+from cardwatch.llm import decontamination, extraction, language, licenses, linking, mixing, quality, repeats, simhash, tokenfile, vectors, whitening
 from cardwatch.session import run_dir
 from cardwatch.sources.tables import table_path
 
@@ -98,3 +98,20 @@ def judged_quality(spark: SparkSession, tables: str) -> DataFrame:
     documents = documents_of(spark, tables)
     good = spark.read.parquet(table_path(tables, "labels")).where("quality = 1 and toxic = 0")
     return quality.judge(documents, linking.only(documents, good, "doc_id"))
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The embeddings' first 16 principal components, scaled to equal variance."""
+    return whitening.whiten(spark.read.parquet(table_path(tables, "embeddings")))
+
+
+def licensed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents name or quote a licence, and where."""
+    mentioned = F.filter("matches", lambda match: match["mention"])
+    starts = F.transform(mentioned, lambda match: match["start"])
+    names = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda match: match["label"]))), ",")
+    return licenses.find_licenses(documents_of(spark, tables)).select(
+        "doc_id", "n_words", F.size(mentioned).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        names(mentioned).alias("base_labels"), names(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda match: match["share"])), F.lit(0.0)).alias("score"),
+    )
