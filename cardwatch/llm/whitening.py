@@ -24,6 +24,8 @@ SCALE, OFFSET = 64, 1_000_000
 COMPONENTS = 16
 #: Numbers that a task holds at a time while it squares sums of dimensions.
 CHUNK_NUMBERS = 1 << 21
+#: Sums that a task passes on in one list.
+PART_SUMS = 1024
 #: Variances below this share of the largest are rounding: the vectors do not vary in that direction.
 LEAST_VARIANCE = 1e-12
 
@@ -63,18 +65,32 @@ def _rows(batch: pa.RecordBatch) -> np.ndarray:
     return pc.list_flatten(batch.column("x")).to_numpy().reshape(batch.num_rows, -1)
 
 
-def _summed(vectors: DataFrame, width: int, of: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """``width`` sums over all vectors. Each task adds up its own rows, so only its sums are shuffled."""
+def _summed(vectors: DataFrame, width: int, of: Callable[[np.ndarray], np.ndarray], number: type) -> list:
+    """``width`` sums over all vectors, of ``number`` int or float.
+
+    Each task adds up its own rows. What it passes on is a few lists, each a
+    part of its sums, and every part is added up by itself.
+    """
+    kind = "long" if number is int else "double"
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((of(_rows(batch)) for batch in batches if batch.num_rows), np.zeros(width, np.int64 if kind == "long" else np.float64))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(width)), pa.array(total)], names=["place", "total"])
+        total = sum((of(_rows(batch)) for batch in batches if batch.num_rows), np.zeros(width, np.int64 if number is int else np.float64))
+        starts = np.arange(0, width, PART_SUMS)
+        lists = pa.ListArray.from_arrays(pa.array(np.append(starts, width), pa.int32()), pa.array(total))
+        yield pa.RecordBatch.from_arrays([pa.array(starts), lists], names=["start", "sums"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for start, sums in zip(batch.column("start").to_pylist(), batch.column("sums")):
+                # As Python's own numbers, which have no greatest whole number.
+                totals[start] = totals.get(start, 0) + sums.values.to_numpy().astype(object)
+        for start, sums in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array([start]), pa.array([[repr(x) for x in sums.tolist()]])], names=["start", "sums"])
 
-    # Wider than a long, so that the sum over all tasks can't overflow.
-    wide = "decimal(38,0)" if kind == "long" else kind
-    rows = vectors.select("x").mapInArrow(scan, f"place long, total {kind}").groupBy("place").agg(F.sum(F.col("total").cast(wide)).alias("total"))
-    sums = {r["place"]: r["total"] for r in rows.collect()}
-    return np.array([sums.get(i, 0) for i in range(width)], object if kind == "long" else np.float64)
+    parts = vectors.select("x").mapInArrow(scan, f"start long, sums array<{kind}>").repartition("start")
+    merged = parts.mapInArrow(merge, "start long, sums array<string>").orderBy("start").collect()
+    return [number(x) for part in merged for x in part["sums"]]
 
 
 def fit(distinct: DataFrame, dimensions: int, components: int = COMPONENTS) -> Whitening | None:
@@ -87,7 +103,7 @@ def fit(distinct: DataFrame, dimensions: int, components: int = COMPONENTS) -> W
     n = distinct.count()
     if not n:
         return None
-    sums = [int(s) for s in _summed(distinct, dimensions, lambda rows: rows.sum(axis=0), "long")]
+    sums = _summed(distinct, dimensions, lambda rows: rows.sum(axis=0), int)
     nearest = np.array([s // n for s in sums], np.int64)
     first, second = np.triu_indices(dimensions, 1)
     step = max(1, CHUNK_NUMBERS // max(len(first), 1))
@@ -100,10 +116,10 @@ def fit(distinct: DataFrame, dimensions: int, components: int = COMPONENTS) -> W
             total[dimensions:] += ((centred[:, first] + centred[:, second]) ** 2).sum(axis=0)
         return total
 
-    squared = _summed(distinct, dimensions + len(first), squares, "long")
+    squared = _summed(distinct, dimensions + len(first), squares, int)
     rest = np.array([s % n for s in sums], object)
     # n * n times each variance.
-    spread = np.array([n * int(q) for q in squared], object) - np.concatenate([rest, rest[first] + rest[second]]) ** 2
+    spread = np.array([n * q for q in squared], object) - np.concatenate([rest, rest[first] + rest[second]]) ** 2
     own, paired = spread[:dimensions], spread[dimensions:]
     covariance = np.diag([int(v) / n**2 for v in own])
     covariance[first, second] = covariance[second, first] = [int(v) / (2 * n**2) for v in paired - own[first] - own[second]]
@@ -123,7 +139,7 @@ def identity_error(distinct: DataFrame, fitted: Whitening) -> float | None:
         white = fitted.project(rows)[:, :varying]
         return np.concatenate([white.sum(axis=0), (white.T @ white).ravel()])
 
-    sums = _summed(distinct, varying + varying**2, products, "double") / fitted.n
+    sums = np.array(_summed(distinct, varying + varying**2, products, float)) / fitted.n
     means, squares = sums[:varying], sums[varying:].reshape(varying, varying)
     return float(np.abs(squares - np.outer(means, means) - np.eye(varying)).max())
 
@@ -140,7 +156,7 @@ def whiten(vectors: DataFrame, key: str = "vec_id", embedding: str = "embedding"
     variance. ``identity_error`` measures the fit: the largest difference
     between the whitened vectors' covariance and the identity. In a direction
     where vectors do not vary, ``whitened`` is null and nothing is explained.
-    Rows are returned as often as given.
+    Sums are exact for components of up to 10,000 in size. Rows are returned as often as given.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     kind = vectors.schema[key].dataType.simpleString()
