@@ -101,6 +101,17 @@ class Forest:
         return {"feature": feature, "threshold": threshold, "left": left, "right": right, "fraud": fraud,
                 "depth": self.depth()}
 
+    def shares(self) -> np.ndarray:
+        """Fraud share of every node, inner ones included, laid out like ``packed``."""
+        width = max(max(tree) + 1 for tree in self.trees.values())
+        share = np.zeros((len(self.trees), width))
+        for k, tree_id in enumerate(self.tree_ids):
+            for node_id, node in self.trees[tree_id].items():
+                if node.fraud is None:
+                    raise IncompleteModelError(f"tree {tree_id} node {node_id} has no class counts")
+                share[k, node_id] = node.fraud
+        return share
+
     def leaf_rows(self) -> list[tuple[int, int, int, int, float]]:
         """(position, tree_id, leaf_id, depth, leaf_fraud) for every leaf; bounded by MAX_NODES."""
         out = []
@@ -208,6 +219,30 @@ def walk_leaves(packed: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
     return out
 
 
+def path_credits(packed: dict[str, np.ndarray], share: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """What each feature adds to the sum of leaf shares, for each row of ``x``: rows x features.
+
+    Every step from a node to its child credits the difference of their shares
+    to the feature that the node splits on. NaN where no node on the row's
+    paths splits on the feature.
+    """
+    rows = np.arange(x.shape[0])
+    credits, met = np.zeros(x.shape), np.zeros(x.shape, bool)
+    for k in range(packed["feature"].shape[0]):
+        node = np.zeros(x.shape[0], np.int64)
+        for _ in range(packed["depth"]):
+            feature = packed["feature"][k][node]
+            split = feature >= 0
+            at, by = rows[split], feature[split]
+            with np.errstate(invalid="ignore"):
+                left = x[at, by] <= packed["threshold"][k][node[split]]
+            child = np.where(left, packed["left"][k][node[split]], packed["right"][k][node[split]])
+            credits[at, by] += share[k][child] - share[k][node[split]]
+            met[at, by] = True
+            node[split] = child
+    return np.where(met, credits, np.nan)
+
+
 def _matrix(columns) -> np.ndarray:
     return np.column_stack([c.to_numpy(dtype="float64", na_value=np.nan) for c in columns])
 
@@ -246,6 +281,32 @@ def score(df: DataFrame, forest: Forest, features=FEATURES) -> DataFrame:
     return scored.withColumn("prediction", prediction(F.col("fraud_probability")))
 
 
+def contributions_udf(forest: Forest):
+    """Pandas UDF: per feature, what it adds to the fraud probability; null where no node asks for it."""
+    packed, share = forest.packed(), forest.shares()
+
+    def explain(*columns: pd.Series) -> pd.Series:
+        credits = path_credits(packed, share, _matrix(columns)) / len(share)
+        return pd.Series([[None if np.isnan(c) else c for c in row] for row in credits.tolist()])
+
+    return F.pandas_udf(explain, "array<double>")
+
+
+def explain(df: DataFrame, forest: Forest, features=FEATURES) -> DataFrame:
+    """One row per row of ``df`` and feature that had a say in its score: ``feature``, ``value`` and ``contribution``.
+
+    A row's contributions and the mean share of the root nodes add up to its
+    ``fraud_probability``. All columns of ``df`` are kept.
+    """
+    told = df.withColumn("_contributions", contributions_udf(forest)(*feature_columns(features)))
+    # The outer form keeps Catalyst from filtering on the UDF's result, which would call it twice.
+    each = told.select("*", F.posexplode_outer("_contributions").alias("_place", "contribution")).where(F.col("contribution").isNotNull())
+    return each.select(
+        *df.columns, F.get(F.array(*[F.lit(name) for name in features]), "_place").alias("feature"),
+        F.get(F.array(*feature_columns(features)), "_place").alias("value"), "contribution",
+    )
+
+
 def leaf_ids(df: DataFrame, forest: Forest, features=FEATURES) -> DataFrame:
     """Append ``leaf_ids``: array of the leaf reached in each tree, in tree order."""
     return df.withColumn("leaf_ids", leaf_ids_udf(forest)(*feature_columns(features)))

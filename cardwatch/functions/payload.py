@@ -39,51 +39,52 @@ def _is_non_finite(value: Column) -> Column:
     return F.coalesce(F.isnan(value) | (F.abs(value) == F.lit(float("inf"))), F.lit(False))
 
 
+def _has_signed_infinity(text: Column) -> Column:
+    """Whether ``+Infinity``, ``+INF`` or ``-INF`` stands outside strings; Spark's reader takes these for numbers."""
+    bare = F.regexp_replace(F.regexp_replace(text, r"\\.", ""), '"[^"]*"', "")
+    return (F.contains(text, F.lit("+I")) | F.contains(text, F.lit("-INF"))) & bare.rlike(r"\+I|-INF")
+
+
 def parse_object(df, schema: T.StructType, value_col: str = "value"):
     """Append the fields of ``schema`` parsed from a JSON-object value; all null if it is not one complete object.
 
-    The text is parsed as a member of an outer object with a second member
-    after it, which is only reached if the text is complete and nothing follows
-    it. Spark's reader takes the strings "NaN" and "Infinity" for numbers, so
-    rows with a non-finite number, and only these, are read once more as text:
-    there a bare token keeps quotes and a string does not.
+    The text is parsed as the first of two elements of an array. The second
+    one holds the text's own hash, which no text can contain: it is found in
+    its place only if the text is a single complete value. Spark's reader takes
+    the strings "NaN" and "Infinity" for numbers, so rows with a non-finite
+    number, and only these, are read once more as text: there a bare token
+    keeps quotes and a string does not.
 
     The text and the parsed struct are projected once; the fields are then
     produced by ``inline(array(struct))``, a generator, which Catalyst does not
     inline into later filters and projections.
     """
-    text = F.col("_text")
-    outer = F.concat(F.lit('{"payload": '), text, F.lit(', "complete": 1}'))
+    text, end = F.col("_text"), "complete text"
     options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
-    def wrapped(payload: T.StructType) -> T.StructType:
-        return T.StructType([T.StructField("payload", payload), T.StructField("complete", T.IntegerType())])
+    def elements(fields: list[T.StructField]) -> Column:
+        both = F.concat(F.lit("["), text, F.lit(f', {{"{end}": '), F.xxhash64(text).cast("string"), F.lit("}]"))
+        return F.from_json(both, T.ArrayType(T.StructType([*fields, T.StructField(end, T.LongType())])), options)
 
     doubles = [f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)]
     odd = F.lit(False)
     for name in doubles:
-        odd = odd | _is_non_finite(F.col(f"_json.payload.`{name}`"))
-    texts = T.StructType([T.StructField(name, T.StringType()) for name in doubles])
-    # More than one object between the outer braces shows as further keys; flat objects end at their first brace.
-    single = (F.instr(text, "}") == F.length(F.rtrim(text))) | (F.coalesce(F.size(F.json_object_keys(outer)), F.lit(2)) == 2)
-    signed = F.col("_odd") & text.rlike(r":\s*(\+I|-INF)")
+        odd = odd | _is_non_finite(F.col(f"_payload.`{name}`"))
+    as_text = elements([T.StructField(name, T.StringType()) for name in doubles])
+    whole = (F.size("_json") == 2) & (F.get("_json", F.lit(1))[end] == F.xxhash64(text)) & ~_has_signed_infinity(text)
     staged = (
         df.select("*", decode_payload(F.col(value_col)).alias("_text"))
-        .select("*", F.from_json(outer, wrapped(schema), options).alias("_json"))
-        .select("*", odd.alias("_odd"))
-        .select(
-            "*",
-            F.when(F.col("_odd"), F.from_json(outer, wrapped(texts), options)).alias("_read"),
-            ((F.col("_json.complete") == 1) & single & ~signed).alias("_whole"),
-        )
+        .select("*", elements(schema.fields).alias("_json"))
+        .select("*", F.when(whole, F.get("_json", F.lit(0))).alias("_payload"))
+        .select("*", F.when(odd, F.get(as_text, F.lit(0))).alias("_read"))
     )
     fields = []
     for f in schema.fields:
-        value = F.col(f"_json.payload.`{f.name}`")
+        value = F.col(f"_payload.`{f.name}`")
         if f.name in doubles:
-            quoted = _is_non_finite(value) & ~F.startswith(F.col(f"_read.payload.`{f.name}`"), F.lit('"'))
+            quoted = _is_non_finite(value) & ~F.startswith(F.col(f"_read.`{f.name}`"), F.lit('"'))
             value = F.when(~quoted, value)
-        fields.append(F.when(F.col("_whole"), value).alias(f.name))
+        fields.append(value.alias(f.name))
     return staged.select(*[F.col(c) for c in df.columns], F.inline(F.array(F.struct(*fields))))
 
 

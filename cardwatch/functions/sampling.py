@@ -1,60 +1,13 @@
-"""Random draws from given uniforms, for resampling, and normal tail probabilities.
-
-The uniforms come from ``uniform.uniform`` (a hash of a key), so a draw
-depends only on its key and seed, never on partitioning or retries.
-"""
+"""Normal tail probabilities."""
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Means up to this value are drawn exactly by inverse CDF; larger ones by the normal approximation.
-EXACT_MEAN_LIMIT = 50.0
-
-
-def _poisson(mean: pd.Series, u1: pd.Series, u2: pd.Series) -> pd.Series:
-    m = mean.to_numpy(dtype="float64")
-    a = u1.to_numpy(dtype="float64")
-    b = u2.to_numpy(dtype="float64")
-    out = np.zeros(len(m), dtype="int64")
-
-    small = m <= EXACT_MEAN_LIMIT
-    if small.any():
-        ms, us = m[small], a[small]
-        terms = (ms + np.sqrt(ms) * 10 + 10).astype("int64")
-        pmf = np.exp(-ms)
-        cdf = pmf.copy()
-        k = np.where(us < cdf, 0, -1)
-        for i in range(1, int(terms.max()) + 1):
-            live = i <= terms
-            pmf = np.where(live, pmf * ms / i, pmf)
-            cdf = np.where(live, cdf + pmf, cdf)
-            k = np.where(live & (k < 0) & (us < cdf), i, k)
-        out[small] = np.where(k < 0, terms, k)
-
-    large = ~small
-    if large.any():
-        ml = m[large]
-        z = np.sqrt(-2 * np.log(np.maximum(a[large], 1e-300))) * np.cos(2 * np.pi * b[large])
-        out[large] = np.maximum(np.round(ml + np.sqrt(ml) * z), 0).astype("int64")
-    return pd.Series(out)
-
-
-def poisson(mean: Column, u1: Column, u2: Column) -> Column:
-    """A Poisson(``mean``) draw from two independent uniforms in [0, 1).
-
-    Means up to ``EXACT_MEAN_LIMIT`` use the inverse CDF on ``u1`` (searched up
-    to mean + 10 standard deviations + 10); larger means use the normal
-    approximation (Box-Muller on ``u1``, ``u2``), rounded and floored at 0.
-    Arrow-batched numpy, one vectorised pass per batch.
-    """
-    return F.pandas_udf(_poisson, "long")(mean.cast("double"), u1, u2)
-
 
 def _two_sided_normal_p(z: pd.Series) -> pd.Series:
     values = z.to_numpy(dtype="float64")

@@ -76,6 +76,26 @@ def running_totals(
     )
 
 
+def totals_before(df: DataFrame, group: Sequence[str], order: str, values: Sequence[str], bucket: Column) -> DataFrame:
+    """Append ``<v>_before`` for each value column ``v``: its sum over rows of the same group with a smaller ``order``.
+
+    ``order`` is a long and may tie. ``bucket`` never falls while ``order``
+    rises within a group (a time range, for instance). A task scans one bucket
+    of a group; what lies before it comes from a summary with one row per
+    bucket, so the size of a group does not matter.
+    """
+    group = list(group)
+    rows = df.withColumn("_bucket", bucket)
+    within = Window.partitionBy(*group, "_bucket").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy(*group, "_bucket").agg(*[F.sum(v).alias(f"_{v}") for v in values])
+    earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sums.select(*group, "_bucket", *[F.coalesce(F.sum(f"_{v}").over(earlier), F.lit(0)).alias(f"_{v}_carried") for v in values])
+    local = rows.select("*", *[F.coalesce(F.sum(v).over(within), F.lit(0)).alias(f"_{v}_local") for v in values])
+    return local.join(carried, [*group, "_bucket"]).select(
+        *df.columns, *[(F.col(f"_{v}_carried") + F.col(f"_{v}_local")).alias(f"{v}_before") for v in values]
+    )
+
+
 def previous_in_order(
     df: DataFrame,
     group: Sequence[str],

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardwatch.functions.sampling import poisson, two_sided_normal_p
-from cardwatch.functions.uniform import uniform
+from cardwatch.functions.sampling import two_sided_normal_p
 from cardwatch.operators import ranking
+from cardwatch.operators.resampling import resampled_aucs
 from cardwatch.session import ensure_checkpoint_dir
 from cardwatch.sources.tables import read_table
 
@@ -97,31 +97,13 @@ def auc_by_amount_band(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def bootstrap_auc_interval(spark: SparkSession, tables: str, resamples: int = BOOTSTRAP_RESAMPLES, seed: int = 42) -> DataFrame:
-    """AUC of each run with a 95% bootstrap interval.
-
-    Poisson bootstrap: rows are first collapsed to counts per (model, score,
-    label); in resample r a group of c identical rows is drawn Poisson(c)
-    times, the sum of c independent Poisson(1) draws.  Work therefore grows
-    with distinct scores, not rows, and every resample is an exact AUC over
-    weighted counts, scanned with the distributed running totals.
-    """
-    rows = scored_rows(spark, tables)
-    auc = ranking.exact_auc(rows, GROUP).where(F.col("auc").isNotNull())
-    counts = rows.groupBy("model_id", "score", "label").agg(F.count(F.lit(1)).alias("c"))
-    draws = counts.withColumn("r", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))))
-    key = F.concat_ws("|", "model_id", F.col("score").cast("string"), F.col("label").cast("string"), F.col("r").cast("string"))
-    weight = poisson(F.col("c"), uniform(key, seed, "boot-a"), uniform(key, seed, "boot-b"))
-    weighted = draws.withColumn("w", weight).where(F.col("w") > 0)
-    per_resample = ranking.auc_from_counts(
-        ranking.score_counts(weighted, ["model_id", "r"], "score", "label", F.col("w")), ["model_id", "r"], GROUP
-    ).where(F.col("auc").isNotNull())
-    interval = per_resample.groupBy("model_id").agg(
-        F.percentile(F.col("auc"), F.array(F.lit(0.025), F.lit(0.975))).alias("_q")
+    """AUC of each run with a 95% interval from bootstrap resamples of its rows; runs without both classes are left out."""
+    aucs = resampled_aucs(scored_rows(spark, tables), "model_id", resamples=resamples, seed=seed)
+    own = F.col("resample") == 0
+    ends = F.percentile(F.when(~own, F.col("auc")), F.array(F.lit(0.025), F.lit(0.975)))
+    return aucs.groupBy("model_id").agg(F.max(F.when(own, F.col("auc"))).alias("auc"), ends.alias("_ends")).where(F.col("auc").isNotNull()).select(
+        "model_id", "auc", F.col("_ends")[0].alias("lower"), F.col("_ends")[1].alias("upper")
     )
-    return auc.join(interval, GROUP).select(
-        "model_id", "auc", F.col("_q")[0].alias("lower"), F.col("_q")[1].alias("upper")
-    )
-
 
 
 def auc_difference_paired(spark: SparkSession, tables: str) -> DataFrame:

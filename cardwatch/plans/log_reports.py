@@ -23,6 +23,7 @@ from cardwatch.functions import forest as forest_fn
 from cardwatch.plans.forest_reports import frozen_forest
 from cardwatch.session import ensure_checkpoint_dir
 from cardwatch.sources.tables import read_table
+from cardwatch.spec import MESSAGE_KEY
 
 SESSION_GAP_SECONDS = 30 * 60
 # Look-back of the terminal velocity features.
@@ -391,6 +392,16 @@ def leaf_assignments(spark: SparkSession, tables: str) -> DataFrame:
     return joined.select("partition", "offset", "tree_id", "leaf_id", "depth", "leaf_fraud")
 
 
+def explain_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """For each alert, how much every feature raised or lowered its fraud probability."""
+    forest = frozen_forest(spark, tables)
+    scored = msg.scored_messages(log(spark, tables), forest).where(F.col("prediction") == 1.0)
+    # Alerts are few: their payloads are shuffled and read once more, rather than 29 columns kept for every message.
+    payloads = msg.distinct_messages(scored.select(*MESSAGE_KEY, "value"))
+    alerts = fill_features(msg.parse_messages(payloads)).drop("value")
+    return forest_fn.explain(alerts, forest).select(*MESSAGE_KEY, "feature", "value", "contribution")
+
+
 # DuckDB SQL over the same tables, stating what the structural reports return.
 DEDUPE_RETRIED_MESSAGES_SQL = """
 WITH g AS (

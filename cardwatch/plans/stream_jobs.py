@@ -32,7 +32,7 @@ from cardwatch.sources.tables import read_table
 from cardwatch.sources.topic import FolderTopic, Topic, publish, publish_stream, read_topic
 from cardwatch.spec import PAYLOAD_FIELDS
 from cardwatch.streaming import scoring
-from cardwatch.streaming.runner import committed_batches, run_available, run_batches
+from cardwatch.streaming.runner import committed_batches, run_available, run_batches, run_until_interrupted, short_wait
 from cardwatch.streaming.scoring import SinkPaths
 from cardwatch.streaming.upsert import VersionedTable
 
@@ -106,6 +106,23 @@ def resume_after_stop(spark: SparkSession, log: LogLocation, forest: forest_fn.F
     return spark.read.parquet(sink.path).select(*scoring.SCORE_COLUMNS)
 
 
+def score_live_log(spark: SparkSession, log: LogLocation, forest: forest_fn.Forest, scores: SinkPaths, quarantine: SinkPaths,
+                   processing_time: str = "5 seconds", wait=short_wait) -> None:
+    """Score messages as they arrive, and quarantine invalid ones, until the process is interrupted.
+
+    Start it again with the same sinks to go on where it stopped.
+    """
+    run_until_interrupted(scoring.scoring_writers(spark, log, forest, scores, quarantine), processing_time, wait)
+
+
+def message_outcomes(spark: SparkSession, scores: SinkPaths, quarantine: SinkPaths) -> DataFrame:
+    """What became of every message: 'scored', with its probability and prediction, or 'quarantined'."""
+    key = ["topic", "partition", "offset"]
+    scored = spark.read.parquet(scores.path).select(*key, F.lit("scored").alias("outcome"), "fraud_probability", "prediction")
+    nothing = [F.lit(None).cast("double").alias(c) for c in ("fraud_probability", "prediction")]
+    return scored.unionByName(spark.read.parquet(quarantine.path).select(*key, F.lit("quarantined").alias("outcome"), *nothing))
+
+
 def alerts_per_minute(spark: SparkSession, tables: str) -> DataFrame:
     """Messages, valid payloads and alerts per minute of message time, as a stateful stream."""
     forest = frozen_forest(spark, tables)

@@ -10,8 +10,8 @@ topic, partition, offset, timestamp, timestampType):
   to True to stop instead.  Each batch is split into at least as many tasks
   as the session has cores (``minPartitions``), however few topic partitions
   there are.
-* ``ArchivedLog``: the log archived as Parquet files under one folder, for
-  backfills, replays and tests.  A stream over it takes the files present,
+* ``ArchivedLog``: the log archived as Parquet files under one folder, or as a
+  single file, for backfills, replays and tests.  A stream over it takes the files present,
   ``max_files_per_trigger`` at a time.  An archive that scans as fewer tasks
   than the session has cores (a few large files) is spread round-robin
   first, because parsing and scoring are CPU-bound narrow stages; an archive
@@ -24,7 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.sources.tables import spread
+from cardwatch.sources.tables import read_stream, spread, table_path
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ _KAFKA_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "
 
 def table_log(tables: str, name: str = "txn_messages", max_files_per_trigger: int | None = None) -> ArchivedLog:
     """The archived log stored as ``<tables>/<name>.parquet`` (a file or a folder of files)."""
-    return ArchivedLog(tables.rstrip("/"), f"{name}.parquet", max_files_per_trigger)
+    return ArchivedLog(table_path(tables, name), max_files_per_trigger=max_files_per_trigger)
 
 
 def read_log_stream(spark: SparkSession, location: LogLocation) -> DataFrame:
@@ -68,10 +68,7 @@ def read_log_stream(spark: SparkSession, location: LogLocation) -> DataFrame:
         reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
         return reader.load().select(*_KAFKA_COLUMNS)
     archive = spark.read.option("pathGlobFilter", location.glob).parquet(location.folder)
-    reader = spark.readStream.schema(archive.schema).option("pathGlobFilter", location.glob)
-    if location.max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", location.max_files_per_trigger)
-    stream = reader.parquet(location.folder).select(*_KAFKA_COLUMNS)
+    stream = read_stream(spark, location.folder, location.glob, location.max_files_per_trigger).select(*_KAFKA_COLUMNS)
     cores = spark.sparkContext.defaultParallelism
     if archive.rdd.getNumPartitions() < cores:
         return stream.repartition(cores)

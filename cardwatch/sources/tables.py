@@ -9,6 +9,27 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system that Spark reads."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(location) and files.getFileStatus(location).isDirectory()
+
+
+def read_stream(spark: SparkSession, path: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet files of folder ``path`` as a stream, or the single file ``path``.
+
+    A stream watches a folder, so a single file is read as its folder's only file of that name.
+    """
+    schema = spark.read.option("pathGlobFilter", glob).parquet(path).schema
+    if not is_folder(spark, path):
+        path, glob = path.rsplit("/", 1)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """``df``, or a round-robin repartition of it when its scan has fewer partitions than the session has cores.
 

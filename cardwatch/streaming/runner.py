@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -66,18 +67,27 @@ def run_batches(writer: DataStreamWriter, batches: int, processing_time: str = "
     return query
 
 
-def run_until_interrupted(writers, processing_time: str = "5 seconds") -> None:
+def short_wait(queries: list[StreamingQuery]) -> None:
+    time.sleep(0.2)
+
+
+def run_until_interrupted(
+    writers, processing_time: str = "5 seconds", wait: Callable[[list[StreamingQuery]], None] = short_wait
+) -> None:
     """Keep every writer running on a live log, and stop all of them cleanly on an interrupt.
 
-    Ends with the error of the first query that fails. What a stop interrupts is
-    redone from the checkpoints at the next start.
+    While no messages arrive, the queries stay up and look for new ones every
+    ``processing_time``. Only a KeyboardInterrupt or a failed query ends the
+    run, the latter with the query's error. What a stop interrupts is redone
+    from the checkpoints at the next start. ``wait`` is called again and again
+    meanwhile, with the running queries.
     """
     queries = []
     try:
         for writer in writers:
             queries.append(writer.trigger(processingTime=processing_time).start())
         while all(query.isActive for query in queries):
-            time.sleep(0.2)
+            wait(queries)
     except KeyboardInterrupt:
         pass
     finally:

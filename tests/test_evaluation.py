@@ -2,10 +2,12 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.operators import ranking
+from cardwatch.operators.resampling import resampled_aucs
 from cardwatch.plans import evaluation as ev
 from tests.compare import assert_same
 
@@ -68,13 +70,36 @@ def test_binned_auc_close_to_exact(spark, tables, duck):
             assert r.auc == pytest.approx(exact[r.model_id], rel=0.01)
 
 
-def test_bootstrap_interval_brackets_auc(spark, tables, duck):
+def auc_by_pairs(scores, labels):
+    positive, negative = scores[labels == 1], scores[labels == 0]
+    if not len(positive) or not len(negative):
+        return math.nan
+    return ((positive[:, None] > negative).sum() + (positive[:, None] == negative).sum() / 2) / (len(positive) * len(negative))
+
+
+def test_bootstrap_interval_like_plain_resampling(spark, tables, duck):
     exact = {r[0]: r[3] for r in duck.sql(ev.HOLDOUT_AUC_EXACT_SQL).fetchall()}
-    rows = ev.bootstrap_auc_interval(spark, tables).collect()
-    assert rows
+    rows = ev.bootstrap_auc_interval(spark, tables, resamples=4000).collect()
+    assert {r.model_id for r in rows} == {model for model, auc in exact.items() if auc is not None}
+    sample = {}
+    for r in ev.scored_rows(spark, tables).collect():
+        sample.setdefault(r.model_id, []).append((r.score, r.label))
+    random = np.random.default_rng(5)
     for r in rows:
         assert r.auc == pytest.approx(exact[r.model_id], abs=1e-9)
-        assert r.lower <= r.auc <= r.upper
+        scores, labels = np.array(sample[r.model_id]).T
+        drawn = [auc_by_pairs(scores[i], labels[i]) for i in random.integers(0, len(scores), (4000, len(scores)))]
+        lower, upper = np.nanquantile(drawn, [0.025, 0.975])
+        assert r.lower == pytest.approx(lower, abs=0.02) and r.upper == pytest.approx(upper, abs=0.02)
+
+
+def test_resamples_are_as_large_as_the_sample(spark):
+    # One score per class and range: the AUC then tells the drawn counts. Made-up scores over several tasks.
+    rows = spark.range(3000).select(F.lit("m").alias("g"), (F.col("id") % 1500).cast("double").alias("score"), (F.col("id") % 2).cast("int").alias("label"))
+    got = {r.resample: r.auc for r in resampled_aucs(rows, "g", resamples=500).collect()}
+    assert len(got) == 501 and got[0] == pytest.approx(ranking.exact_auc(rows, ["g"]).first().auc, abs=1e-12)
+    spread = np.std([got[i] for i in range(1, 501)])
+    assert spread == pytest.approx(math.sqrt(2 / (12 * 1500)), rel=0.15)
 
 
 def test_pr_auc_in_unit_range(spark, tables):

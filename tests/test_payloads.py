@@ -80,7 +80,7 @@ def test_parse_rules_by_hand(spark):
 
 @pytest.mark.parametrize("text", [
     '{"Amount": 1.0} trailing', '{"Amount": 1.0}{"Amount": 2.0}', '{"Amount": 4} }', "{'Amount': 4}", '{"Amount": +INF}',
-    '{"Amount": 1}, "other": {"Amount": 2}', '{"Amount": 3.25', '[{"Amount": 1}]',
+    '{"Amount": 1}, "other": {"Amount": 2}', '{"Amount": NaN}, "x": {"Amount": 1}', '{"Amount": 1}, {"complete text": 1}]', '{"V1": 1, "x": -INF}', '{"Amount": 3.25', '[{"Amount": 1}]',
 ])
 def test_text_that_is_not_one_object_gives_nulls(spark, text):
     # Made-up broken payloads.
@@ -94,6 +94,13 @@ def test_nested_fields_do_not_affect_outer_ones(spark):
     assert row.Amount == math.inf and row.V1 is None
 
 
+def test_infinity_inside_a_string_is_no_number(spark):
+    # Made-up payload whose note holds what would be a wrong number outside quotes.
+    text = r'{"Amount": NaN, "note": "gate \" : +Infinity", "V1": 2}'
+    row = msg.parse_messages(spark.createDataFrame([(text.encode(),)], "value binary")).first()
+    assert math.isnan(row.Amount) and row.V1 == 2.0
+
+
 def test_fill_only_touches_v_columns(spark, tables):
     parsed = {(r.partition, r.offset): r for r in lr.parse_payloads(spark, tables).collect()}
     for r in lr.fill_missing_features(spark, tables).collect():

@@ -1,16 +1,18 @@
 """Streaming jobs: laws between the stream, batch and sink forms of scoring."""
 
 import math
-import time
 from collections import Counter
+from types import SimpleNamespace
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cardwatch.functions.timebins import minute_utc
 from cardwatch.plans import log_reports as lr
 from cardwatch.plans import stream_jobs as sj
 from cardwatch.plans.forest_reports import frozen_forest
-from cardwatch.sources.log import ArchivedLog
+from cardwatch.sources.log import ArchivedLog, KafkaLog, read_log_batch, read_log_stream, table_log
 from cardwatch.streaming import runner, scoring
 from cardwatch.streaming.runner import committed_batches, run_available
 from cardwatch.streaming.scoring import SCORE_COLUMNS, SinkPaths
@@ -83,23 +85,90 @@ def test_minute_windows_do_not_depend_on_batches(spark, tables, tmp_path):
     assert table.read(spark).agg(F.sum("messages")).first()[0] == lr.log(spark, tables).count()
 
 
-def test_scoring_runs_until_interrupted(spark, tables, tmp_path, monkeypatch):
-    lr.log(spark, tables).repartition(3).write.parquet(str(tmp_path / "txn_messages.parquet"))
+@pytest.mark.parametrize("quiet_rounds", [0, 5])
+def test_scoring_runs_until_interrupted(spark, small_tables, tmp_path, quiet_rounds):
+    """Messages arrive in portions while the job runs; two interrupts, one of them in the middle of the work."""
+    folder, messages = str(tmp_path / "log"), lr.log(spark, small_tables)
     scores, bad = SinkPaths.under(str(tmp_path), "scores"), SinkPaths.under(str(tmp_path), "bad")
-    log, forest = ArchivedLog(str(tmp_path / "txn_messages.parquet"), max_files_per_trigger=1), frozen_forest(spark, tables)
-    naps = iter(range(40))
+    portions = iter(range(1, 4))
 
-    def interrupted_later(_):
-        if next(naps) == 20:
+    def arrive(number):
+        messages.where(F.pmod("offset", F.lit(4)) == number).write.mode("append").parquet(folder)
+
+    def feed(queries):
+        for _ in range(quiet_rounds):
+            runner.short_wait(queries)
+            assert all(q.isActive for q in queries)
+        number = next(portions, None)
+        if number is None:
             raise KeyboardInterrupt
-        sleep(0.2)
+        arrive(number)
+
+    def finish(queries):
+        for q in queries:
+            q.processAllAvailable()
+        raise KeyboardInterrupt
+
+    arrive(0)
+    log, forest = ArchivedLog(folder, max_files_per_trigger=1), frozen_forest(spark, small_tables)
+    for wait in (feed, finish):
+        sj.score_live_log(spark, log, forest, scores, bad, "0 seconds", wait)
+    key = ["topic", "partition", "offset"]
+    got = sj.message_outcomes(spark, scores, bad)
+    assert bag(got, key) == bag(messages, key)
+    scored = lr.scored_log(spark, small_tables).where("valid")
+    assert bag(got.where("outcome = 'scored'"), [*key, "fraud_probability", "prediction"]) == bag(scored, [*key, "fraud_probability", "prediction"])
+
+
+def test_failed_query_ends_the_run_with_its_error(spark, small_tables, tmp_path):
+    log, forest = table_log(small_tables), frozen_forest(spark, small_tables)
+    stream = scoring.fail_fast_scores(read_log_stream(spark, log), forest)
+    with pytest.raises(StreamingQueryException, match="cannot be scored"):
+        runner.run_until_interrupted([scoring.parquet_sink(stream, SinkPaths.under(str(tmp_path), "scores"))], "0 seconds")
+
+
+def test_log_stored_as_a_folder_of_files(spark, small_tables, tmp_path):
+    messages = spark.read.parquet(f"{small_tables}/txn_messages.parquet")
+    messages.repartition(3).write.parquet(str(tmp_path / "txn_messages.parquet"))
+    spark.read.parquet(f"{small_tables}/forest_nodes.parquet").write.parquet(str(tmp_path / "forest_nodes.parquet"))
+    for job, columns in ((sj.score_message_stream, SCORE_COLUMNS), (sj.backfill_scores_batch, SCORE_COLUMNS), (sj.quarantine_invalid_payloads, ["offset", "reason"])):
+        assert bag(job(spark, str(tmp_path)), columns) == bag(job(spark, small_tables), columns)
+
 
-    sleep = time.sleep
-    monkeypatch.setattr(runner.time, "sleep", interrupted_later)
-    runner.run_until_interrupted(scoring.scoring_writers(spark, log, forest, scores, bad), "0 seconds")
-    monkeypatch.undo()
-    scoring.run_scoring(spark, log, forest, scores, bad)
-    assert spark.read.parquet(scores.path).count() + spark.read.parquet(bad.path).count() == lr.log(spark, tables).count()
+class Recorder:
+    """Takes the place of a Spark reader or writer and notes what it is told."""
+
+    def __init__(self):
+        self.told = {}
+
+    def format(self, name):
+        self.told["format"] = name
+        return self
+
+    def option(self, name, value):
+        self.told[name] = value
+        return self
+
+    def load(self):
+        return self
+
+    def select(self, *columns):
+        self.told["columns"] = columns
+        return self
+
+
+def test_broker_topic_options():
+    """No broker is needed to see what the Kafka reader is asked for."""
+    reader = Recorder()
+    session = SimpleNamespace(readStream=reader, read=reader, sparkContext=SimpleNamespace(defaultParallelism=8))
+    read_log_stream(session, KafkaLog("host:9092", "payments", max_offsets_per_trigger=500))
+    assert reader.told == {
+        "format": "kafka", "kafka.bootstrap.servers": "host:9092", "subscribe": "payments", "startingOffsets": "earliest",
+        "failOnDataLoss": "false", "maxOffsetsPerTrigger": 500, "minPartitions": 8,
+        "columns": ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType"),
+    }
+    read_log_batch(session, KafkaLog("host:9092", "payments", fail_on_data_loss=True))
+    assert reader.told["endingOffsets"] == "latest" and reader.told["failOnDataLoss"] == "true"
 
 
 def test_fail_fast_stops_on_invalid_payload(spark, tables):
@@ -123,12 +192,8 @@ def test_published_alerts_are_distinct_alerts(spark, tables):
 
 
 def test_console_sink_prints_every_score_once(spark, small_tables, tmp_path):
-    from cardwatch.plans.forest_reports import frozen_forest
-    from cardwatch.sources.log import read_log_stream, table_log
-    from cardwatch.streaming.runner import run_available
-    from cardwatch.streaming.scoring import console_sink, score_stream
-
-    scored = score_stream(read_log_stream(spark, table_log(small_tables)), frozen_forest(spark, small_tables))
+    console_sink = scoring.console_sink
+    scored = scoring.score_stream(read_log_stream(spark, table_log(small_tables)), frozen_forest(spark, small_tables))
     checkpoint = str(tmp_path / "console-checkpoint")
     query = run_available(console_sink(scored.select("offset", "prediction"), checkpoint, rows_per_batch=1_000_000))
     assert query.exception() is None
