@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
-from cardwatch.llm.textbytes import byte_view, text_slices
+from cardwatch.llm.textbytes import SLICE_BYTES, byte_view, text_slices
 
 UNDETERMINED = "und"
 #: Hashed features: byte n-grams of NGRAM bytes fall into so many.
@@ -64,16 +64,36 @@ def features(data: np.ndarray) -> np.ndarray:
     return (grams * np.uint32(2654435761)) >> np.uint32(32 - 15)
 
 
-def _texts(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Each text's features: of the whole text in lower case, with a space before and after."""
+def _texts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The features of all texts in lower case, each with a space before and after, and the n + 1 places between texts.
+
+    A single long text comes in several parts.
+    """
     data, offsets = byte_view(pc.utf8_lower(texts))
-    for start, stop in zip(offsets[:-1], offsets[1:]):
-        yield features(np.concatenate(([32], data[start:stop], [32])).astype(np.uint8))
+    for start in range(0, max(len(data), 1), SLICE_BYTES) if len(texts) == 1 else [0]:
+        stop = min(start + SLICE_BYTES, len(data)) if len(texts) == 1 else len(data)
+        own = np.clip(offsets, start, stop) - start
+        # One space between neighbours; the n-grams that reach over it into the next text are left out.
+        spaced = np.full(stop - start + len(texts) + 1, 32, np.uint8)
+        places = np.arange(stop - start) + np.repeat(np.arange(len(texts)), np.diff(own))
+        spaced[places + 1] = data[start:stop]
+        if start:
+            spaced[0] = data[start - 1]
+        if stop < len(data):
+            spaced[-1] = data[stop]
+        yield features(spaced)[places], own
 
 
 def _margins(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     """Per text and bit the mean log odds of its n-grams."""
-    return np.array([weights[x].mean(axis=0, dtype=np.float64) if len(x) else np.zeros(weights.shape[1]) for x in _texts(texts)]).reshape(-1, weights.shape[1])
+    sums, sizes = np.zeros((len(texts), weights.shape[1])), np.zeros(len(texts))
+    for x, offsets in _texts(texts):
+        filled = np.flatnonzero(np.diff(offsets))
+        sizes += np.diff(offsets)
+        if len(filled):
+            for bit, own in enumerate(np.ascontiguousarray(weights.T)):
+                sums[filled, bit] += np.add.reduceat(own[x], offsets[filled], dtype=np.float64)
+    return sums / np.maximum(sizes, 1)[:, None]
 
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id", documents: int = TRAINING_DOCUMENTS) -> Classifier:
@@ -96,8 +116,10 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", key: st
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in text_slices(batches, "text"):
-            for name, x in zip(batch.column("language").to_pylist(), _texts(batch.column("text"))):
-                totals[name] = totals.get(name, 0) + np.bincount(x, minlength=FEATURES)
+            names = batch.column("language").to_pylist()
+            for x, offsets in _texts(batch.column("text")):
+                for name, start, stop in zip(names, offsets[:-1], offsets[1:]):
+                    totals[name] = totals.get(name, 0) + np.bincount(x[start:stop], minlength=FEATURES)
         for name, total in totals.items():
             seen = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(seen), pa.string()), pa.array(seen), pa.array(total[seen])], names=["language", "feature", "n"])
@@ -138,7 +160,8 @@ def identify(documents: DataFrame, classifier: Classifier, text: str = "text") -
     or ``und`` with score 0 when the text is null or holds no letter (or when
     nothing was learned). The score compares the losses of the two best
     codewords: 0 when they fit alike, near 1 when only one does. A column of
-    ``documents`` with one of the three names is replaced.
+    ``documents`` with one of the three names is replaced. A long text is read in
+    parts, so it takes little more memory than its own size.
     """
     languages = classifier.languages
     sent = documents.sparkSession.sparkContext.broadcast((classifier.codes, classifier.weights, classifier.trust))

@@ -23,6 +23,8 @@ SHARE, MOST_EPOCHS = 1.5, 2
 RANGES = 4096
 #: Sources that are sent to every task at most; more are joined by a shuffle.
 BROADCAST_SOURCES = 100_000
+#: Documents with a weight of their own that are sent to every task at most, about 16 bytes each.
+BROADCAST_WEIGHTS = 500_000
 
 
 def words_in(text: str) -> Column:
@@ -122,8 +124,9 @@ def mix(
     if quality is None:
         weighed = weighed.withColumn("_weight", F.lit(1.0))
     else:
-        own = quality.groupBy(key).agg(F.max("weight").alias("_own"))
-        weighed = weighed.join(own, key, "left").withColumn("_weight", F.coalesce("_own", F.lit(1.0))).drop("_own")
+        # Only weights other than 1 are sent, and texts are shuffled only if there are too many of these.
+        own = quality.groupBy(key).agg(F.max("weight").alias("_own")).where("_own <> 1").checkpoint()
+        weighed = weighed.join(F.broadcast(own) if own.count() <= BROADCAST_WEIGHTS else own, key, "left").withColumn("_weight", F.coalesce("_own", F.lit(1.0))).drop("_own")
     weighed = weighed.withColumn("_position", key_position(key, F.col("_weight"), seed))
     placed = weighed.select(
         F.col(key).alias("key"), F.col("_group").alias("group"), F.col(source).alias("name"), "size",

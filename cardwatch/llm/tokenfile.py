@@ -182,8 +182,8 @@ class WordEncoder:
         """The ids of the parts, one part's after the other's, and how many each has.
 
         Parts of letters alone go to the tokenizer many at a time, with spaces
-        between. Ids belong to the part that holds their first character: the
-        tokenizer may expand a letter and so make several words of one part.
+        between. The tokenizer may expand a letter and so make several words of
+        one part; then ids belong to the part that holds their first character.
         """
         letters = pc.utf8_is_alpha(parts).to_numpy(zero_copy_only=False)
         order = np.argsort(~letters, kind="stable")
@@ -192,9 +192,12 @@ class WordEncoder:
         groups = [texts[i : min(i + 1000, plain)] for i in range(0, plain, 1000)]
         for group, found in zip(groups, self._encoded([" ".join(group) for group in groups], 10)):
             ids.append(np.array(found.ids, np.uint32))
-            ends = np.cumsum([len(part) + 1 for part in group])
-            first = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
-            counts.append(np.bincount(np.searchsorted(ends, first, "right"), minlength=len(group)))
+            part = np.array(found.word_ids, np.int64)
+            if not len(part) or part[-1] + 1 != len(group):
+                ends = np.cumsum([len(text) + 1 for text in group])
+                first = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
+                part = np.searchsorted(ends, first, "right")
+            counts.append(np.bincount(part, minlength=len(group)))
         others = [found.ids for found in self._encoded(texts[plain:], 10_000)]
         ids.append(np.array([i for own in others for i in own], np.uint32))
         counts.append(np.array([len(own) for own in others], np.int64))
