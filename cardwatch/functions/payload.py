@@ -36,7 +36,7 @@ def decode_payload(value: Column) -> Column:
 
 
 def _is_non_finite(value: Column) -> Column:
-    return F.coalesce(F.isnan(value) | (F.abs(value) == F.lit(float("inf"))), F.lit(False))
+    return F.isnan(value - value)
 
 
 def _has_signed_infinity(text: Column) -> Column:
