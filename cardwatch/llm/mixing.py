@@ -133,10 +133,12 @@ def mix(
         F.col("_position").alias("position"), F.floor(F.col("_position") * RANGES).alias("range"),
     ).checkpoint()
     sizes = placed.groupBy("group").agg(F.first("name").alias("name"), F.sum("size").alias("source_size"))
-    plans = source_plans(placed, source_targets(sizes, weights, share, most_epochs)).withColumnRenamed("group", "_group").checkpoint()
+    plans = source_plans(placed, source_targets(sizes, weights, share, most_epochs)).withColumnsRenamed({"group": "_group", "epochs": "_epochs", "cut": "_cut"}).checkpoint()
     if plans.count() <= BROADCAST_SOURCES:
         plans = F.broadcast(plans)
-    drawn = F.coalesce(F.struct(F.col("_position").alias("position"), F.col(key).alias("key")) <= F.col("cut"), F.lit(False))
+    drawn = F.coalesce(F.struct(F.col("_position").alias("position"), F.col(key).alias("key")) <= F.col("_cut"), F.lit(False))
+    # Documents without words cost nothing, so a full source may seem to have room for them once more.
+    copies = F.least(F.col("_epochs") + drawn.cast("int"), F.lit(most_epochs))
     return weighed.join(plans, "_group").select(
-        *documents.columns, "size", "source_size", "target", (F.col("epochs") + drawn.cast("int")).cast("int").alias("copies")
+        *documents.columns, "size", "source_size", "target", copies.cast("int").alias("copies")
     )

@@ -44,12 +44,15 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     * ``changed``: the validators differ, or there are none to compare;
     * ``missing``: there is no earlier response, or address or time is null.
 
-    Header names are compared in lower case and returned so. Of responses
+    Header names are compared in lower case and returned so; of names that differ
+    in case only, the first by code point counts. Of responses
     captured at one time the one with the largest ``record_id`` counts. Each
     address is ordered by the hour; the last response of earlier hours comes
     from a summary, so an address with very many captures needs no task of its own.
     """
-    lowered = F.map_from_entries(F.array_distinct(F.transform(F.map_entries(F.map_from_arrays(F.map_keys("headers"), F.map_values("headers"))), lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))))
+    entries = F.array_sort(F.map_entries("headers"))
+    names = F.array_distinct(F.transform(entries, lambda e: F.lower(e["key"])))
+    lowered = F.map_from_arrays(names, F.transform(names, lambda name: F.filter(entries, lambda e: F.lower(e["key"]) == name)[0]["value"]))
     full = F.struct("time", "record_id", F.to_json("headers").alias("headers"), "digest", "length")
     rows = (
         records.withColumn("headers", F.coalesce(lowered, F.create_map().cast("map<string,string>")))

@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text that a task turns into numpy arrays at a time. A longer text is taken alone, whole.
 SLICE_BYTES = 1 << 19
+#: Bytes that a worker keeps hashing tables for; those of a longer text are made for it alone.
+TABLE_BYTES = 1 << 21
 
 
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -26,7 +28,11 @@ def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], text: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``most`` bytes of text, or of one row."""
+    """The same rows in batches of at most ``most`` bytes of text, or of one row.
+
+    What Arrow holds in reserve goes back to the system after every batch given:
+    Python workers live on for later stages, and would keep it.
+    """
     for batch in batches:
         _, offsets = byte_view(batch.column(text))
         start = 0
@@ -34,6 +40,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str, most: int = SLICE_
             stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + most, "right")) - 1)
             yield batch.slice(start, stop - start)
             start = stop
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -74,9 +81,11 @@ class HashedBytes:
 
     def __init__(self, data: np.ndarray):
         size = len(data) + 1
-        if len(HashedBytes._powers) < size:
-            HashedBytes._powers = self._series(self.BASE, 2 * size)
-            HashedBytes._inverse = self._series(pow(self.BASE, -1, 2**64), 2 * size)
+        if len(self._powers) < size:
+            kept = HashedBytes if size <= TABLE_BYTES else self
+            length = min(2 * size, TABLE_BYTES) if size <= TABLE_BYTES else size
+            kept._powers = self._series(self.BASE, length)
+            kept._inverse = self._series(pow(self.BASE, -1, 2**64), length)
         self._sums = np.zeros(size, np.uint64)
         np.cumsum(self._values[data] * self._powers[: size - 1], out=self._sums[1:])
 

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -107,6 +108,18 @@ def test_mix_reaches_targets(spark, nothing):
     assert mixing.mix(nothing).count() == 0
 
 
+def test_mix_with_clashing_names_and_empty_texts(spark):
+    """Weights favour good documents; extra columns named like the operator's own stay as they are."""
+    rows = [(i, "w " * (i % 7), "a" if i % 2 else "b", i, "e", 3.5) for i in range(700)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, cut long, epochs string, weight double")
+    weights = spark.createDataFrame([(i, 50.0 if i % 3 else 1.0) for i in range(700)] + [(None, 2.0)], "doc_id long, weight double")
+    mixed = mixing.mix(documents, weights, share=1.2).collect()
+    assert sorted((r.doc_id, r.text, r.source, r.cut, r.epochs, r.weight) for r in mixed) == sorted(rows)
+    assert max(r.copies for r in mixed) == 2
+    twice = lambda good: np.mean([r.copies > r.target // r.source_size for r in mixed if r.size and bool(r.doc_id % 3) == good and r.target < 2 * r.source_size])
+    assert twice(True) > twice(False) + 0.2
+
+
 def test_packed_ids_round_trip():
     random = np.random.default_rng(3)
     for count in (0, 1, 128, 129, 3000):
@@ -135,7 +148,6 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, documents, tmp_path):
 def test_ids_stay_with_words_whose_letters_the_tokenizer_expands():
     import os
 
-    import pyarrow as pa
     from tokenizers import Tokenizer
 
     rules = open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read()
@@ -169,6 +181,23 @@ def test_language_of_held_out_texts(spark):
     assert got[900].lang_pred == got[901].lang_pred == "und" and got[900].score == 0
 
 
+def margins_by_definition(text, weights):
+    data = f" {text or ''} ".lower().encode()
+    signs = [b if b >= 128 or 97 <= b <= 122 else 32 for b in data]
+    grams = [(signs[i] << 16) + (signs[i + 1] << 8) + signs[i + 2] for i in range(len(signs) - 2)]
+    places = [(gram * 2654435761 % 2**32) >> 17 for gram in grams]
+    return weights[places].mean(axis=0, dtype=np.float64) if places else np.zeros(weights.shape[1])
+
+
+def test_language_features_of_texts_read_together_and_in_parts():
+    weights = np.random.default_rng(1).normal(size=(language.FEATURES, 3))
+    texts = ["", "ab c", None, "x", "", "Élan, 12!", ""]
+    long_text = "Wörter und mehr " * 70_000
+    for own in (texts, [long_text], [""], [None]):
+        want = np.array([margins_by_definition(text, weights) for text in own])
+        assert language._margins(pa.array(own, pa.string()), weights) == pytest.approx(want, abs=1e-9)
+
+
 def test_quality_tells_noise_from_prose(spark):
     random = np.random.default_rng(7)
     prose = [(i, " ".join(random.choice(WORDS, 60)), "en", "s", 1) for i in range(80)]
@@ -257,7 +286,7 @@ def test_main_text_is_not_hidden_by_names(spark):
 
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [
-        (1, "http://www.A.example/p/?b=2&a=1", 10, 200, {"ETag": '"v1"', "Content-Type": "text/html"}, "d1", 5),
+        (1, "http://www.A.example/p/?b=2&a=1", 10, 200, {"ETag": '"v1"', "etag": '"v0"', "Content-Type": "text/html"}, "d1", 5),
         (2, "https://a.example:443/p?a=1&b=2#top", 9000, 304, {"etag": 'W/"v1"', "Content-Type": "x"}, None, None),
         (3, "a.example/p?a=1&b=2", 9100, 200, {"ETag": '"v2"'}, "d2", 6),
         (4, "a.example/p?a=1&b=2", 9101, 304, {"ETag": '"v1"'}, None, None),
