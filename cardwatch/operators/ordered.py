@@ -34,7 +34,7 @@ def running_totals(
     order: str,
     values: Sequence[str],
     buckets: int = DEFAULT_BUCKETS,
-    bounds_by: Sequence[str] | None = None,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Append ``<v>_before`` and ``<v>_total`` for each value column ``v``.
 
@@ -44,15 +44,16 @@ def running_totals(
 
     Buckets come from approximate quantiles of ``order`` per group, so they are
     balanced whatever the distribution; only the summary (at most ``buckets``
-    rows per group) is scanned per group.  ``bounds_by`` (a subset of
-    ``group``) shares one set of bucket bounds among groups with the same
-    values there, for many groups over the same order values (resamples).
+    rows per group) is scanned per group.  Where ``order`` has natural ranges,
+    such as hours, give them as ``bucket`` (never falling while ``order`` rises):
+    that saves the quantiles, and a join on the group alone, which a very large
+    group would send to one task.
     """
     group = list(group)
-    shared = list(bounds_by) if bounds_by is not None else group
-    bounds = _bounds(df.select(*shared, order).distinct() if bounds_by is not None else df, shared, order, buckets)
-    bucketed = df.join(bounds, shared).withColumn("_bucket", _bucket_of(F.col(order)))
-    bucketed = bucketed.drop("_bounds")
+    if bucket is None:
+        bucketed = df.join(_bounds(df, group, order, buckets), group).withColumn("_bucket", _bucket_of(F.col(order))).drop("_bounds")
+    else:
+        bucketed = df.withColumn("_bucket", bucket)
 
     per_bucket = bucketed.groupBy(*group, "_bucket").agg(*[F.sum(v).alias(f"_{v}_in") for v in values])
     before_bucket = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -34,19 +34,19 @@ def score_counts(df: DataFrame, group: Sequence[str], score: str, label: str, we
     )
 
 
-def cumulative(counts: DataFrame, group: Sequence[str], bounds_by: Sequence[str] | None = None) -> DataFrame:
+def cumulative(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Counts plus ``p_before``/``n_before`` (lower scores) and group totals.
 
     The ordered scan reads its input several times, so the counts are
     checkpointed: the rows behind them are scored and counted once.
     """
     ensure_checkpoint_dir(counts.sparkSession)
-    return running_totals(counts.checkpoint(), group, "score", ["p", "n"], bounds_by=bounds_by)
+    return running_totals(counts.checkpoint(), group, "score", ["p", "n"])
 
 
-def auc_from_counts(counts: DataFrame, group: Sequence[str], bounds_by: Sequence[str] | None = None) -> DataFrame:
+def auc_from_counts(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Exact AUC per group from per-score counts: positives, negatives, auc."""
-    cum = cumulative(counts, group, bounds_by)
+    cum = cumulative(counts, group)
     pairs = F.col("p").cast("double") * (F.col("n_before").cast("double") + F.col("n").cast("double") / 2.0)
     agg = cum.groupBy(*group).agg(
         F.sum("p").cast("long").alias("positives"),
@@ -142,11 +142,11 @@ def binned_auc(df: DataFrame, group: Sequence[str], score: str = "score", label:
     rows = usable(df, score, label)
     probs = [i / bins for i in range(1, bins)]
     edges = rows.groupBy(*group).agg(F.percentile_approx(F.col(score), probs, 10 * bins).alias("_edges"))
-    s = F.col(score)
-    binned = rows.join(edges, list(group)).withColumn(
-        "_bin", F.size(F.filter(F.array_distinct(F.col("_edges")), lambda e: e < s)).cast("double")
+    # The edges are searched once per distinct score, not once per row.
+    binned = score_counts(rows, group, score, label).join(edges, list(group)).withColumn(
+        "score", F.size(F.filter(F.array_distinct(F.col("_edges")), lambda e: e < F.col("score"))).cast("double")
     )
-    counts = score_counts(binned, group, "_bin", label)
+    counts = binned.groupBy(*group, "score").agg(F.sum("p").alias("p"), F.sum("n").alias("n"))
     cum_before = Window.partitionBy(*group).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     cum = counts.withColumn("n_before", F.coalesce(F.sum("n").over(cum_before), F.lit(0)))
     pairs = F.col("p").cast("double") * (F.col("n_before") + F.col("n") / 2.0)

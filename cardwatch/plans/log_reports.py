@@ -256,7 +256,8 @@ def terminal_velocity_features(spark: SparkSession, tables: str, window_seconds:
         F.sum("n").cast("long").alias("n"), F.sum("a").alias("a"),
         F.sum("up").cast("long").alias("up"), F.sum("down").cast("long").alias("down"),
     )
-    totals = running_totals(per_instant, ["terminal"], "_t", values).checkpoint()
+    stretch = F.floor(F.col("_t") / F.lit(SCAN_BUCKET_SECONDS * 1_000_000))
+    totals = running_totals(per_instant, ["terminal"], "_t", values, bucket=stretch).checkpoint()
     upto = totals.select("terminal", "_t", *[(F.col(f"{v}_before") + F.col(v)).alias(f"_{v}_upto") for v in values])
     lower = totals.select(
         "terminal", F.col("_t").alias("_from"), *[F.col(f"{v}_before").alias(f"_{v}_lower") for v in values]
@@ -335,8 +336,11 @@ def terminal_alert_bursts(spark: SparkSession, tables: str, min_alerts: int = 3)
 def threshold_for_alert_budget(spark: SparkSession, tables: str, budgets=(0.001, 0.005, 0.01, 0.02)) -> DataFrame:
     """Per alert budget: the lowest probability cut-off whose alerts stay within budget x valid."""
     rows = scored_log(spark, tables, distinct=True).where(F.col("valid"))
-    valid = rows.select(F.count(F.lit(1))).scalar()
     per_p = rows.groupBy(F.lit(0).alias("g"), F.col("fraud_probability").alias("t")).agg(F.count(F.lit(1)).alias("c"))
+    # The ordered scan reads the counts several times; the messages behind them are scored once.
+    ensure_checkpoint_dir(spark)
+    per_p = per_p.checkpoint()
+    valid = per_p.select(F.coalesce(F.sum("c"), F.lit(0))).scalar()
     cum = running_totals(per_p, ["g"], "t", ["c"])
     at_or_above = cum.select("t", (F.col("c_total") - F.col("c_before")).alias("ge"))
     asked = spark.createDataFrame([(float(b),) for b in budgets], "budget double")

@@ -9,6 +9,8 @@ bounded DataFrame.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +34,7 @@ from cardwatch.sources.tables import read_table
 from cardwatch.sources.topic import FolderTopic, Topic, publish, publish_stream, read_topic
 from cardwatch.spec import PAYLOAD_FIELDS
 from cardwatch.streaming import scoring
-from cardwatch.streaming.runner import committed_batches, run_available, run_batches, run_until_interrupted, short_wait
+from cardwatch.streaming.runner import committed_batches, run_available, run_available_together, run_batches, run_until_interrupted, short_wait
 from cardwatch.streaming.scoring import SinkPaths
 from cardwatch.streaming.upsert import VersionedTable
 
@@ -208,13 +210,13 @@ def model_stream_scores(log: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def score_with_trained_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Train and save the forest, load it once, and score the log as a stream with it."""
+    """Train and save the forest, load it once, and score the log as a stream with it; invalid payloads are quarantined."""
     root = run_dir(spark, "trained-model-stream")
     training.train_and_save(read_table(spark, tables, "labelled_txns"), f"{root}/model")
     model = model_ops.load_model(spark, f"{root}/model")
-    sink = SinkPaths.under(root, "scores")
-    stream = model_stream_scores(read_log_stream(spark, table_log(tables)), model)
-    run_available(scoring.parquet_sink(stream, sink))
+    sink, quarantine = SinkPaths.under(root, "scores"), SinkPaths.under(root, "quarantine")
+    log = read_log_stream(spark, table_log(tables))
+    run_available_together([scoring.parquet_sink(model_stream_scores(log, model), sink), scoring.parquet_sink(scoring.quarantine_stream(log), quarantine)])
     return spark.read.parquet(sink.path).select("topic", "partition", "offset", "Time", "Amount", "prediction")
 
 
@@ -294,11 +296,12 @@ def generate_transactions(spark: SparkSession, tables: str, seed: int = 42) -> D
 
 
 def generated_stream(spark: SparkSession, rows_per_batch: int, partitions: int, seed: int = 42) -> DataFrame:
-    """An endless stream of generated transactions, ``rows_per_batch`` per micro-batch."""
+    """An endless stream of generated transactions from now on, ``rows_per_batch`` per micro-batch and second of ``Time``."""
     rate = (
         spark.readStream.format("rate-micro-batch")
         .option("rowsPerBatch", rows_per_batch)
         .option("numPartitions", partitions)
+        .option("startTimestamp", int(time.time() * 1000))
         .load()
     )
     return generate_stream(rate, seed)
