@@ -219,6 +219,15 @@ def walk_leaves(packed: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
     return out
 
 
+def leaf_share_sums(packed: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
+    """Sum over trees (in tree order) of the reached leaf's fraud fraction, for each row of ``x``."""
+    leaves = walk_leaves(packed, x)
+    total = np.zeros(len(x))
+    for k in range(leaves.shape[1]):
+        total = total + packed["fraud"][k][leaves[:, k]]
+    return total
+
+
 def path_credits(packed: dict[str, np.ndarray], share: np.ndarray, x: np.ndarray) -> np.ndarray:
     """What each feature adds to the sum of leaf shares, for each row of ``x``: rows x features.
 
@@ -243,7 +252,8 @@ def path_credits(packed: dict[str, np.ndarray], share: np.ndarray, x: np.ndarray
     return np.where(met, credits, np.nan)
 
 
-def _matrix(columns) -> np.ndarray:
+def matrix(columns) -> np.ndarray:
+    """Feature columns of a batch side by side: rows x features, NaN for null."""
     return np.column_stack([c.to_numpy(dtype="float64", na_value=np.nan) for c in columns])
 
 
@@ -252,11 +262,7 @@ def raw_fraud_udf(forest: Forest):
     packed = forest.packed()
 
     def raw(*columns: pd.Series) -> pd.Series:
-        leaves = walk_leaves(packed, _matrix(columns))
-        total = np.zeros(leaves.shape[0])
-        for k in range(leaves.shape[1]):
-            total = total + packed["fraud"][k][leaves[:, k]]
-        return pd.Series(total)
+        return pd.Series(leaf_share_sums(packed, matrix(columns)))
 
     return F.pandas_udf(raw, "double")
 
@@ -266,7 +272,7 @@ def leaf_ids_udf(forest: Forest):
     packed = forest.packed()
 
     def ids(*columns: pd.Series) -> pd.Series:
-        leaves = walk_leaves(packed, _matrix(columns)).astype(np.int32)
+        leaves = walk_leaves(packed, matrix(columns)).astype(np.int32)
         return pd.Series(list(leaves))
 
     return F.pandas_udf(ids, "array<int>")
@@ -286,7 +292,7 @@ def contributions_udf(forest: Forest):
     packed, share = forest.packed(), forest.shares()
 
     def explain(*columns: pd.Series) -> pd.Series:
-        credits = path_credits(packed, share, _matrix(columns)) / len(share)
+        credits = path_credits(packed, share, matrix(columns)) / len(share)
         return pd.Series([[None if np.isnan(c) else c for c in row] for row in credits.tolist()])
 
     return F.pandas_udf(explain, "array<double>")

@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from cardwatch.functions.payload import AMOUNT_MISSING, AMOUNT_NAN, NO_VALUE, PAYLOAD_FIELDS, UNPARSED, fill_features, terminal
 from cardwatch.functions.timebins import day_utc, epoch_seconds, hour_utc, minute_utc, tumbling_start
 from cardwatch.operators import messages as msg
+from cardwatch.operators.cleaning import drop_incomplete
+from cardwatch.operators.neighbours import nearest_points
 from cardwatch.operators.ordered import previous_in_order, running_totals
 from cardwatch.operators.topk import top_k_per_group
 from cardwatch.functions import forest as forest_fn
 from cardwatch.plans.forest_reports import frozen_forest
 from cardwatch.session import ensure_checkpoint_dir
 from cardwatch.sources.tables import read_table
-from cardwatch.spec import MESSAGE_KEY
+from cardwatch.spec import LABEL, MESSAGE_KEY, V_COLUMNS
 
 SESSION_GAP_SECONDS = 30 * 60
 # Look-back of the terminal velocity features.
@@ -406,6 +408,21 @@ def explain_alerts(spark: SparkSession, tables: str) -> DataFrame:
     return forest_fn.explain(alerts, forest).select(*MESSAGE_KEY, "feature", "value", "contribution")
 
 
+def similar_known_frauds(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
+    """For each alert, the k labelled frauds whose components are nearest to the alert's, as cases to compare it with.
+
+    Frauds with equal components are one case. Rows with an infinite component have no distance and are left out.
+    """
+    finite = F.forall(F.array(*V_COLUMNS), lambda x: F.abs(x) != F.lit(math.inf))
+    scored = msg.scored_messages(log(spark, tables), frozen_forest(spark, tables)).where(F.col("prediction") == 1.0)
+    # Alerts are few. Without the cut, Catalyst derives a filter from every mix of parsed and filled components.
+    ensure_checkpoint_dir(spark)
+    alerts = msg.distinct_messages(scored.select(*MESSAGE_KEY, *V_COLUMNS)).checkpoint().where(finite)
+    frauds = drop_incomplete(read_table(spark, tables, "labelled_txns")).where((F.col(LABEL) == 1) & finite)
+    cases = frauds.groupBy(*V_COLUMNS).agg(F.min("row_id").alias("row_id"))
+    return nearest_points(alerts, MESSAGE_KEY, cases, "row_id", V_COLUMNS, k)
+
+
 # DuckDB SQL over the same tables, stating what the structural reports return.
 DEDUPE_RETRIED_MESSAGES_SQL = """
 WITH g AS (

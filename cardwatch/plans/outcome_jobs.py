@@ -13,11 +13,12 @@ from cardwatch.functions.timebins import day_utc, hour_utc
 from cardwatch.operators import messages as msg
 from cardwatch.operators import model as model_ops
 from cardwatch.operators import outcomes as labels
+from cardwatch.operators.calibration import calibrate
 from cardwatch.operators.cleaning import drop_incomplete
 from cardwatch.operators.ordered import totals_before
 from cardwatch.operators.ranking import exact_auc
 from cardwatch.plans.forest_reports import frozen_forest
-from cardwatch.plans.log_reports import SCAN_BUCKET_SECONDS
+from cardwatch.plans.log_reports import SCAN_BUCKET_SECONDS, scored_log
 from cardwatch.session import ensure_checkpoint_dir, run_dir
 from cardwatch.sources.log import LogLocation, read_log_stream, table_log
 from cardwatch.sources.tables import read_stream, read_table, table_path
@@ -83,6 +84,15 @@ def fraud_losses_by_day(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def calibrate_fraud_probability(spark: SparkSession, tables: str) -> DataFrame:
+    """Each valid message's fraud probability, and the share of frauds that the labels reported so far show at that score."""
+    scored = scored_log(spark, tables, distinct=True).where("valid").select(*MESSAGE_KEY, "fraud_probability")
+    known = labels.latest_labels(read_table(spark, tables, "txn_outcomes", spread_small=False)).drop("reported_at")
+    ensure_checkpoint_dir(spark)
+    ranked = scored.withColumn("_score", forest_fn.tie_key(F.col("fraud_probability"))).join(known, list(MESSAGE_KEY), "left").checkpoint()
+    return calibrate(ranked, "_score", "fraud").select(*MESSAGE_KEY, "fraud_probability", "calibrated")
+
+
 def retrain_if_better(train: DataFrame, later: DataFrame, current: forest_fn.Forest, path: str) -> dict:
     """Fit a forest on ``train``, compare it with ``current`` on the ``later`` messages, and save it at ``path`` if it is better.
 

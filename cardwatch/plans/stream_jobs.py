@@ -22,17 +22,18 @@ from cardwatch.functions import forest as forest_fn
 from cardwatch.functions.payload import (
     PAYLOAD_SCHEMA, encode_payload, json_integer, json_number, json_object, json_text, parse_object,
 )
+from cardwatch.functions.repair import parse_repaired
 from cardwatch.functions.timebins import hour_utc
 from cardwatch.operators import messages as msg
 from cardwatch.operators import model as model_ops
 from cardwatch.operators.generate import generate_stream, generate_transactions as generate_rows
 from cardwatch.plans import training
 from cardwatch.plans.forest_reports import frozen_forest
-from cardwatch.session import run_dir
+from cardwatch.session import ensure_checkpoint_dir, run_dir
 from cardwatch.sources.log import LogLocation, read_log_batch, read_log_stream, table_log
 from cardwatch.sources.tables import read_table
 from cardwatch.sources.topic import FolderTopic, Topic, publish, publish_stream, read_topic
-from cardwatch.spec import PAYLOAD_FIELDS
+from cardwatch.spec import MESSAGE_KEY, PAYLOAD_FIELDS
 from cardwatch.streaming import scoring
 from cardwatch.streaming.runner import committed_batches, run_available, run_available_together, run_batches, run_until_interrupted, short_wait
 from cardwatch.streaming.scoring import SinkPaths
@@ -154,6 +155,33 @@ def idempotent_score_sink(spark: SparkSession, tables: str, replays: int = 2) ->
     return table.compact(spark, f"{root}/compacted").select(*scoring.SCORE_COLUMNS)
 
 
+def rescore_quarantined(quarantine: DataFrame, forest: forest_fn.Forest, scores: VersionedTable, unrepaired: VersionedTable) -> DataFrame:
+    """Repair what can be repaired in ``quarantine``, add its scores to ``scores`` and keep the rest, raw, in ``unrepaired``.
+
+    Both tables hold one row per message, however often this runs. Returns one
+    row per quarantined message; those not repaired have no values.
+    """
+    ensure_checkpoint_dir(quarantine.sparkSession)
+    tried = msg.classify_and_score(parse_repaired(msg.distinct_messages(quarantine)), forest).withColumnRenamed("valid", "repaired")
+    values = [F.when(F.col("repaired"), F.col(c)).alias(c) for c in scoring.SCORE_COLUMNS[3:]]
+    tried = tried.select(*MESSAGE_KEY, "timestamp", "value", "reason", "repaired", *values).checkpoint()
+    scores.writer()(tried.where("repaired").select(*scoring.SCORE_COLUMNS), 0)
+    unrepaired.writer()(tried.where("not repaired").select(*scoring.QUARANTINE_COLUMNS), 0)
+    return tried.drop("timestamp", "value")
+
+
+def rescore_quarantined_payloads(spark: SparkSession, tables: str) -> DataFrame:
+    """Score the log into a table keyed by message, then repair and score what went to quarantine."""
+    forest, root = frozen_forest(spark, tables), run_dir(spark, "rescored-quarantine")
+    scores, unrepaired = (VersionedTable(f"{root}/{name}", MESSAGE_KEY) for name in ("scores", "unrepaired"))
+    quarantine = SinkPaths.under(root, "quarantine")
+    run_available_together([
+        scoring.upsert_scores_writer(spark, table_log(tables), forest, scores, f"{root}/_checkpoints/scores"),
+        scoring.parquet_sink(scoring.quarantine_stream(read_log_stream(spark, table_log(tables))), quarantine),
+    ])
+    return rescore_quarantined(spark.read.parquet(quarantine.path), forest, scores, unrepaired)
+
+
 # Bounded jobs over the log -----------------------------------------------------
 
 def cluster_by_hour(log: DataFrame) -> DataFrame:
