@@ -135,13 +135,20 @@ def alerts_per_minute(spark: SparkSession, tables: str) -> DataFrame:
     return table.read(spark).select("window_start", "messages", "valid", "alerts", "alert_amount")
 
 
+def count_event_times(spark: SparkSession, log: LogLocation, forest: forest_fn.Forest, root: str) -> DataFrame:
+    """Count what is available in ``log`` by event time, with sinks and checkpoints under ``root``."""
+    counts = VersionedTable(f"{root}/windows", ["window_start"])
+    arrivals = VersionedTable(f"{root}/arrivals", ["window_start", "batch"])
+    run_available_together([
+        scoring.event_time_writer(spark, log, forest, counts, f"{root}/_checkpoints/windows"),
+        scoring.arrivals_writer(spark, log, arrivals, f"{root}/_checkpoints/arrivals"),
+    ])
+    return scoring.event_time_windows(counts.read(spark), arrivals.read(spark))
+
+
 def event_time_window_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Alert counts per ten-minute window of payload event time, with a two-hour watermark."""
-    forest = frozen_forest(spark, tables)
-    root = run_dir(spark, "event-time-windows")
-    table = VersionedTable(f"{root}/windows", ["window_start"])
-    run_available(scoring.event_time_writer(spark, table_log(tables), forest, table, f"{root}/_checkpoint"))
-    return table.read(spark).select("window_start", "window_end", "messages", "valid", "alerts", "alert_amount")
+    """Alert counts per ten-minute window of payload event time, with a two-hour watermark, and what came too late for it."""
+    return count_event_times(spark, table_log(tables), frozen_forest(spark, tables), run_dir(spark, "event-time-windows"))
 
 
 def idempotent_score_sink(spark: SparkSession, tables: str, replays: int = 2) -> DataFrame:

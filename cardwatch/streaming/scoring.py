@@ -28,6 +28,10 @@ from cardwatch.streaming.upsert import VersionedTable
 SCORE_COLUMNS = ("topic", "partition", "offset", "Time", "Amount", "fraud_probability", "prediction")
 ALERT_COLUMNS = ("topic", "partition", "offset", "terminal", "timestamp", "Time", "Amount", "fraud_probability")
 QUARANTINE_COLUMNS = ("topic", "partition", "offset", "timestamp", "value", "reason")
+#: Width of the windows of event time.
+EVENT_WINDOW = "10 minutes"
+#: How far a payload's time may lie after its message's.
+CLOCK_AHEAD = "1 hour"
 
 
 @dataclass(frozen=True)
@@ -163,25 +167,29 @@ def minute_window_writer(spark: SparkSession, log: LogLocation, forest: forest_f
     )
 
 
+def with_event_time(parsed: DataFrame) -> DataFrame:
+    """Append ``event_time``, the payload's ``Time``; null where it is missing, not finite, or ahead of the message.
+
+    A sender's clock may run ahead by up to ``CLOCK_AHEAD``. Anything beyond
+    is no event time: one such value would close every open window.
+    """
+    t = F.col("Time")
+    time = F.when(F.abs(t) < 1e11, F.timestamp_micros((t * 1_000_000).cast("long")))
+    return parsed.withColumn("event_time", F.when(time <= F.col("timestamp") + F.expr(f"INTERVAL {CLOCK_AHEAD}"), time))
+
+
 def event_time_writer(spark: SparkSession, log: LogLocation, forest: forest_fn.Forest, table: VersionedTable,
-                      checkpoint: str, watermark: str = "2 hours", width: str = "10 minutes") -> DataStreamWriter:
+                      checkpoint: str, watermark: str = "2 hours") -> DataStreamWriter:
     """Alert counts per ten-minute window of payload event time (``Time``), with a watermark.
 
-    Events later than the watermark behind the newest event seen are dropped
-    by Spark and their windows' state is released; that bound is what keeps
-    the state finite on an endless stream.  Messages without a finite event
-    time cannot be placed in a window and are not counted.
+    A window closes once the newest event seen is ``watermark`` past its end.
+    Its state is then released, which keeps the state finite on an endless
+    stream, and messages that come later are not in its counts;
+    ``arrivals_writer`` accounts for them.
     """
-    rows = scored_all(read_log_stream(spark, log), forest)
-    t = F.col("Time")
-    placed = rows.where(t.isNotNull() & ~F.isnan(t) & (F.abs(t) < F.lit(1e11)))
-    placed = placed.withColumn("event_time", F.timestamp_micros((t * F.lit(1_000_000)).cast("long")))
-    placed = placed.withWatermark("event_time", watermark)
-    counts = placed.groupBy(F.window("event_time", width).alias("w")).agg(*window_counts())
-    out = counts.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        "messages", "valid", "alerts", "alert_amount",
-    )
+    placed = with_event_time(scored_all(read_log_stream(spark, log), forest)).where("event_time is not null")
+    counts = placed.withWatermark("event_time", watermark).groupBy(F.window("event_time", EVENT_WINDOW).alias("w")).agg(*window_counts())
+    out = counts.select(F.col("w.start").alias("window_start"), "messages", "valid", "alerts", "alert_amount")
     return (
         out.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -189,6 +197,38 @@ def event_time_writer(spark: SparkSession, log: LogLocation, forest: forest_fn.F
     )
 
 
+def arrivals_writer(spark: SparkSession, log: LogLocation, table: VersionedTable, checkpoint: str) -> DataStreamWriter:
+    """How many messages of each event-time window every micro-batch brought, late or not.
+
+    ``window_start`` is null for messages without a usable event time. The
+    query keeps no state; ``table`` has the key (window_start, batch).
+    """
+    messages = with_event_time(msg.parse_messages(read_log_stream(spark, log))).select("event_time")
+    write = table.writer()
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        windows = batch.groupBy(F.window("event_time", EVENT_WINDOW)["start"].alias("window_start")).agg(F.count("*").alias("arrived"))
+        unplaced = batch.where("event_time is null").agg(F.count("*").alias("arrived")).where("arrived > 0")
+        both = windows.unionByName(unplaced, allowMissingColumns=True)
+        write(both.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
+
+    return messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(count)
+
+
+def event_time_windows(counts: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """One row per window: its counts, and in ``late`` the messages that came after it had closed.
+
+    The row without a window holds, as ``late``, the messages that have no
+    usable event time. ``messages`` and ``late`` add up to the whole log.
+    """
+    arrived = arrivals.groupBy("window_start").agg(F.sum("arrived").alias("arrived"))
+    found = {c: F.coalesce(c, F.lit(0)).alias(c) for c in ("messages", "valid", "alerts", "alert_amount")}
+    return arrived.join(counts, "window_start", "left").select(
+        "window_start", (F.col("window_start") + F.expr(f"INTERVAL {EVENT_WINDOW}")).alias("window_end"),
+        *found.values(), (F.col("arrived") - found["messages"]).alias("late"),
+    )
+
+
 def upsert_scores_writer(spark: SparkSession, log: LogLocation, forest: forest_fn.Forest, table: VersionedTable,
                          checkpoint: str) -> DataStreamWriter:
     """Scores written into a table keyed by (topic, partition, offset), replacing rows on replay."""

@@ -85,6 +85,28 @@ def test_minute_windows_do_not_depend_on_batches(spark, tables, tmp_path):
     assert table.read(spark).agg(F.sum("messages")).first()[0] == lr.log(spark, tables).count()
 
 
+def test_event_time_windows_account_for_every_message(spark, small_tables, tmp_path):
+    """One batch counts all in their windows; many batches count some as late, never none. One far-off time closes nothing."""
+    messages, forest = lr.log(spark, small_tables), frozen_forest(spark, small_tables)
+    far = messages.limit(1).withColumn("value", F.encode(F.lit('{"Time": 9e10, "Amount": 1.0}'), "UTF-8"))  # made up for the test
+    messages.unionByName(far).repartition(6).write.parquet(str(tmp_path / "log"))
+    per_window, unplaced = Counter(), 0
+    for r in lr.scored_log(spark, small_tables).select("Time", F.unix_micros("timestamp").alias("sent")).collect():
+        usable = r.Time is not None and math.isfinite(r.Time) and r.Time * 1e6 <= r.sent + 3600e6
+        if usable:
+            per_window[int(r.Time // 600 * 600)] += 1
+        unplaced += not usable
+    late = []
+    for files in (None, 1):
+        got = sj.count_event_times(spark, ArchivedLog(str(tmp_path / "log"), max_files_per_trigger=files), forest, str(tmp_path / f"run-{files}"))
+        rows = {r.start: r for r in got.select("*", F.unix_seconds("window_start").alias("start")).collect()}
+        assert rows[None].late == unplaced + 1 and rows.pop(None).messages == 0
+        assert {k: r.messages + r.late for k, r in rows.items()} == per_window
+        assert all(r.late >= 0 and r.alerts <= r.valid <= r.messages for r in rows.values())
+        late.append(sum(r.late for r in rows.values()))
+    assert late[0] == 0 < late[1]
+
+
 @pytest.mark.parametrize("quiet_rounds", [0, 5])
 def test_scoring_runs_until_interrupted(spark, small_tables, tmp_path, quiet_rounds):
     """Messages arrive in portions while the job runs; two interrupts, one of them in the middle of the work."""
