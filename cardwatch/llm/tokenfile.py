@@ -45,7 +45,7 @@ CHUNK_IDS = 1 << 18
 #: Chunks whose places are sent to every reading task at most; those of more are joined by a shuffle.
 BROADCAST_CHUNKS = 1_000_000
 #: Bytes of text that a task encodes at a time.
-ENCODED_BYTES = 2 << 20
+ENCODED_BYTES = 4 << 20
 #: Words whose ids a task remembers; beyond that it forgets them all and begins again.
 REMEMBERED = 1 << 20
 WORD_AND_PUNCTUATION = r"^(?P<stem>.*[A-Za-z])(?P<tail>[[:punct:]]+)$"
