@@ -1,7 +1,9 @@
 """Training, saving and reusing the forest on a small extract made up by the generator."""
 
+import math
 import os
 from pathlib import Path
+from statistics import mean, stdev
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,9 @@ from pyspark.sql import functions as F
 from cardwatch.functions.forest import IncompleteModelError
 from cardwatch.operators import model as model_ops
 from cardwatch.operators.generate import generate_transactions
-from cardwatch.plans import training
+from cardwatch.operators.split import random_split, split_exact_share
+from cardwatch.plans import labelled_reports, log_reports, model_jobs, training
+from cardwatch.spec import FEATURES
 
 
 @pytest.fixture(scope="module")
@@ -57,3 +61,64 @@ def test_model_without_trees_is_incomplete(spark, labelled, tmp_path, part):
 def test_single_class_is_refused(labelled):
     with pytest.raises(model_ops.SingleClassError):
         model_ops.fit_forest(labelled.where(F.col("Class") == 0))
+
+
+def test_retrain_replaces_a_usable_model(spark, labelled, tmp_path):
+    path = str(tmp_path / "model")
+    model_ops.save_model(model_ops.fit_forest(labelled, model_ops.ForestParams(num_trees=2, max_depth=2)), path)
+    assert training.train_or_reuse(spark, labelled, path, "retrain")[:2] == ("retrain", True)
+    assert model_ops.load_model(spark, path).stages[-1].getNumTrees == 20
+
+
+@pytest.mark.parametrize("rows", [1, 2, 66, 68, 3000])
+def test_exact_share_is_met_to_the_nearest_row(spark, rows):
+    given = spark.range(rows).withColumnRenamed("id", "row_id")
+    train, test = ([r.row_id for r in side.collect()] for side in split_exact_share(given, rows))
+    assert sorted(train + test) == list(range(rows))
+    assert abs(len(test) - 0.2 * rows) <= max(0.5, rows / 10_000) or rows < 3
+
+
+def test_random_split_is_disjoint_and_complete(spark):
+    train, test = ([r.id for r in side.collect()] for side in random_split(spark.range(1000)))
+    assert sorted(train + test) == list(range(1000)) and 120 < len(test) < 280
+
+
+def test_training_jobs_keep_their_counts(spark, small_tables, tables):
+    for folder in (small_tables, tables):
+        clean = labelled_reports.drop_incomplete_rows(spark, folder).count()
+        row = model_jobs.train_fraud_model(spark, folder).first()
+        assert row.train_rows + row.test_rows == clean and abs(row.test_rows / clean - 0.2) <= 0.01
+    assert row.auc >= 0.9
+    folds = model_jobs.cross_validated_auc(spark, tables).collect()
+    assert [f.fold for f in folds] == list(range(5)) and sum(f.test_rows for f in folds) == clean
+    assert all(f.train_rows + f.test_rows == clean and f.auc > 0.8 for f in folds)
+
+
+def test_reloaded_model_scores_every_clean_row_alike(spark, small_tables):
+    rows = model_jobs.save_and_reload_model(spark, small_tables).collect()
+    assert sorted(r.row_id for r in rows) == sorted(r.row_id for r in labelled_reports.drop_incomplete_rows(spark, small_tables).select("row_id").collect())
+    assert all(r.p_trained == r.p_reloaded and r.same_prediction for r in rows)
+
+
+def test_grid_marks_its_best_setting(spark, labelled):
+    rows = training.grid(labelled, depths=(1, 3), trees=(1, 4))
+    assert [r[:2] for r in rows] == [(1, 1), (1, 4), (3, 1), (3, 4)] and max(r[2] for r in rows[2:]) > 0.9
+
+
+def test_importance_names_the_features_that_tell_fraud(spark, tables):
+    rows = model_jobs.trained_feature_importance(spark, tables).orderBy("feature_index").collect()
+    assert [(r.feature_index, r.feature_name) for r in rows] == list(enumerate(FEATURES))
+    assert sum(r.importance for r in rows) == pytest.approx(1, abs=1e-9) and min(r.importance for r in rows) >= 0
+
+
+def test_drift_against_plain_python(spark, small_tables):
+    finite = lambda rows, name: [r[name] for r in rows if r[name] is not None and math.isfinite(r[name])]
+    train = spark.read.parquet(f"{small_tables}/labelled_txns.parquet").collect()
+    live = {(r.topic, r.partition, r.offset): r for r in log_reports.parse_payloads(spark, small_tables).collect() if r.Amount is not None and not math.isnan(r.Amount)}.values()
+    got = {r.feature: r for r in labelled_reports.train_stream_drift(spark, small_tables).collect()}
+    assert set(got) == set(FEATURES)
+    for name, r in got.items():
+        a, b = finite(train, name), finite(live, name)
+        missing = sum(x[name] is None or math.isnan(x[name]) for x in live) / len(live)
+        want = [mean(a), mean(b), stdev(a), stdev(b), missing, (mean(b) - mean(a)) / stdev(a)]
+        assert list(r)[1:] == pytest.approx(want, rel=1e-9, abs=1e-12)
