@@ -10,6 +10,7 @@ bounded DataFrame.
 from __future__ import annotations
 
 import time
+from datetime import datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -368,17 +369,18 @@ def generate_transaction_stream(spark: SparkSession, tables: str, batches: int =
 def load_test_scoring_stream(spark: SparkSession, tables: str, batches: int = 5) -> DataFrame:
     """Score generated traffic with the frozen forest and report each batch's throughput and latency.
 
-    Generated transactions are encoded as messages exactly as the producer
-    sends them and go through the full scoring path (decode, parse, fill,
-    score) into a Parquet sink.  One row per completed batch.
+    A fifth of the log's messages is made every second, whether the job keeps
+    up or not, encoded exactly as the producer sends them, and goes through the
+    full scoring path (decode, parse, fill, score) into a Parquet sink. One
+    row per completed batch: ``latency_ms`` runs from the creation of its oldest
+    message until its scores are in the sink. If it rises from batch to batch,
+    the traffic is more than the job can take.
     """
     forest = frozen_forest(spark, tables)
-    total = _rows_to_generate(spark, tables)
-    per_batch = max(1, -(-total // batches))
+    per_second = max(1, -(-_rows_to_generate(spark, tables) // batches))
     partitions = spark.sparkContext.defaultParallelism
-    root = run_dir(spark, "load-test")
-    stream = generated_stream(spark, per_batch, partitions)
-    envelope = stream.select(
+    rate = spark.readStream.format("rate").option("rowsPerSecond", per_second).option("numPartitions", partitions).load()
+    envelope = generate_stream(rate).select(
         F.lit(None).cast("binary").alias("key"),
         encode_payload().alias("value"),
         F.lit(TRANSACTION_TOPIC).alias("topic"),
@@ -387,23 +389,13 @@ def load_test_scoring_stream(spark: SparkSession, tables: str, batches: int = 5)
         F.timestamp_micros((F.col("Time") * F.lit(1e6)).cast("long")).alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
-    scored = scoring.score_stream(envelope, forest)
-    query = run_batches(scoring.parquet_sink(scored, SinkPaths.under(root, "scores")), batches)
+    made = envelope.observe("traffic", F.min(F.unix_millis("timestamp")).alias("oldest"))
+    query = run_batches(scoring.parquet_sink(scoring.score_stream(made, forest), SinkPaths.under(run_dir(spark, "load-test"), "scores")), batches)
     rows = []
     for p in query.recentProgress:
-        if p.get("numInputRows") is None:
-            continue
-        durations = p.get("durationMs", {})
-        total_ms = durations.get("triggerExecution")
-        rows.append(
-            (
-                int(p["batchId"]),
-                int(p["numInputRows"]),
-                float(p.get("processedRowsPerSecond") or 0.0),
-                int(total_ms) if total_ms is not None else None,
-                int(durations.get("addBatch")) if durations.get("addBatch") is not None else None,
-            )
-        )
+        if p.numInputRows:
+            started, taken = datetime.fromisoformat(p.timestamp).timestamp() * 1000, p.durationMs["triggerExecution"]
+            latency = round(started + taken - p.observedMetrics["traffic"].oldest)
+            rows.append((p.batchId, p.numInputRows, p.processedRowsPerSecond, latency, p.durationMs["addBatch"]))
     schema = "batch_id bigint, input_rows bigint, rows_per_second double, latency_ms bigint, write_ms bigint"
     return spark.createDataFrame(rows, schema)
-

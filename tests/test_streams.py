@@ -193,6 +193,15 @@ def test_broker_topic_options():
     assert reader.told["endingOffsets"] == "latest" and reader.told["failOnDataLoss"] == "true"
 
 
+def test_load_test_measures_from_creation_to_sink(spark, small_tables):
+    rows = sj.load_test_scoring_stream(spark, small_tables, batches=3).collect()
+    per_second = -(-lr.log(spark, small_tables).count() // 3)
+    assert rows and all(r.input_rows % per_second == 0 and r.rows_per_second > 0 for r in rows)
+    # A batch of n seconds of traffic waits for its last second before it starts.
+    assert all(r.latency_ms >= r.write_ms + 900 * (r.input_rows // per_second - 1) for r in rows)
+    assert all(r.latency_ms < 60_000 for r in rows)
+
+
 def test_fail_fast_stops_on_invalid_payload(spark, tables):
     row = sj.score_stream_fail_fast(spark, tables).collect()[0]
     assert row.failed and "cannot be scored" in row.error
