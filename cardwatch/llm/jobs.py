@@ -53,10 +53,12 @@ def tokenized_documents(spark: SparkSession, tables: str, tokenizer: str | None
     return token_index(spark, documents_of(spark, tables), tokenizer)
 
 
-def token_index(spark: SparkSession, documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def token_index(
+    spark: SparkSession, documents: DataFrame, tokenizer: str | None = None, encoded_bytes: int = tokenfile.ENCODED_BYTES
+) -> DataFrame:
     rules = Path(tokenizer or Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text(encoding="utf-8")
     folder = run_dir(spark, "token-files")
-    tokenfile.write_tokens(documents, folder, rules)
+    tokenfile.write_tokens(documents, folder, rules, encoded_bytes=encoded_bytes)
     return tokenfile.read_tokens(spark, folder)
 
 

@@ -44,7 +44,7 @@ PACKED_SHARE = 0.9
 CHUNK_IDS = 1 << 18
 #: Chunks whose places are sent to every reading task at most; those of more are joined by a shuffle.
 BROADCAST_CHUNKS = 1_000_000
-#: Bytes of text that a task encodes at a time.
+#: Bytes of text that a task encodes at a time: more is faster, and takes more memory.
 ENCODED_BYTES = 4 << 20
 #: Words whose ids a task remembers; beyond that it forgets them all and begins again.
 REMEMBERED = 1 << 20
@@ -213,7 +213,9 @@ class WordEncoder:
             yield from self._tokenizer.encode_batch(texts[i : i + most], add_special_tokens=False)
 
 
-def write_tokens(documents: DataFrame, path: str, tokenizer: str, key: str = "doc_id", text: str = "text", end: int = END_OF_DOCUMENT) -> None:
+def write_tokens(
+    documents: DataFrame, path: str, tokenizer: str, key: str = "doc_id", text: str = "text", end: int = END_OF_DOCUMENT, encoded_bytes: int = ENCODED_BYTES
+) -> None:
     """Write every whole text's ids and ``end`` to files under ``path``, in ascending order of ``key``.
 
     ``tokenizer`` is the content of a tokenizers JSON file whose pre-tokenizer
@@ -241,7 +243,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, key: str = "do
                 names=["part", "chunk", "n_ids", "keys", "lengths", "ids"],
             )
 
-        for batch in text_slices(batches, "text", ENCODED_BYTES):
+        for batch in text_slices(batches, "text", encoded_bytes):
             key_type = batch.schema.field("key").type
             found, counts = encoder.encode(pc.fill_null(batch.column("text"), ""))
             ends = np.cumsum(counts)
