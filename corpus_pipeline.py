@@ -14,6 +14,9 @@ from cardwatch.llm import decontamination, jobs, language, linking, mixing, simh
 from cardwatch.session import run_dir
 from cardwatch.sources.tables import table_path
 
+#: Bytes of text encoded at a time. Executors still hold memory from the stages before, so it is less than for token files alone.
+ENCODED_BYTES = 2 << 20
+
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: texts that are null, hold no letter or fit two languages alike."""
@@ -43,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write all texts as token-id files, and return where each document lies in them."""
-    return jobs.token_index(spark, docs)
+    return jobs.token_index(spark, docs, encoded_bytes=ENCODED_BYTES)
 
 
 STAGES = [
