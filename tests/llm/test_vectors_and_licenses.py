@@ -2,6 +2,7 @@
 
 import math
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -51,6 +52,19 @@ def test_cover_tree_finds_the_largest_products_in_a_window():
         assert point[query == i].tolist() == want and product[query == i].tolist() == products[i, want].tolist()
 
 
+def test_many_queries_share_a_bounded_amount_of_memory():
+    random = np.random.default_rng(2)
+    points = random.integers(-50, 50, (4000, 64)).astype(float)
+    tree, queries = CoverTree(points), points[random.integers(0, 4000, 10_000)]
+    limit = np.full(len(queries), np.inf)
+    tracemalloc.start()
+    query, _, product = tree.largest(queries, -limit, limit, lambda q, p: np.ones((len(q), len(p)), bool), 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert query.tolist() == list(range(10_000)) and peak < 250e6
+    assert product[::500].tolist() == (queries[::500] @ points.T).max(axis=1).tolist()
+
+
 @pytest.mark.parametrize("tree_rows, block_anchors", [(8192, 16_384), (40, 7)])
 def test_hard_negatives(vectors, tree_rows, block_anchors):
     rows = [(i, np.floor(256 * np.array(v)), label) for i, v, label, *_ in made_up_vectors() if is_usable(v) and label is not None]
