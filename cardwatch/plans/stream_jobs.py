@@ -331,13 +331,16 @@ def generate_transactions(spark: SparkSession, tables: str, seed: int = 42) -> D
     return generate_rows(ids, "id", seed)
 
 
-def generated_stream(spark: SparkSession, rows_per_batch: int, partitions: int, seed: int = 42) -> DataFrame:
-    """An endless stream of generated transactions from now on, ``rows_per_batch`` per micro-batch and second of ``Time``."""
+def generated_stream(spark: SparkSession, rows_per_batch: int, partitions: int, seed: int = 42, start_ms: int | None = None) -> DataFrame:
+    """An endless stream of generated transactions from now on, ``rows_per_batch`` per micro-batch and second of ``Time``.
+
+    ``start_ms`` is another start, in milliseconds since 1970.
+    """
     rate = (
         spark.readStream.format("rate-micro-batch")
         .option("rowsPerBatch", rows_per_batch)
         .option("numPartitions", partitions)
-        .option("startTimestamp", int(time.time() * 1000))
+        .option("startTimestamp", int(time.time() * 1000) if start_ms is None else start_ms)
         .load()
     )
     return generate_stream(rate, seed)
@@ -369,18 +372,21 @@ def generate_transaction_stream(spark: SparkSession, tables: str, batches: int =
 def load_test_scoring_stream(spark: SparkSession, tables: str, batches: int = 5) -> DataFrame:
     """Score generated traffic with the frozen forest and report each batch's throughput and latency.
 
-    A fifth of the log's messages is made every second, whether the job keeps
-    up or not, encoded exactly as the producer sends them, and goes through the
-    full scoring path (decode, parse, fill, score) into a Parquet sink. One
-    row per completed batch: ``latency_ms`` runs from the creation of its oldest
-    message until its scores are in the sink. If it rises from batch to batch,
-    the traffic is more than the job can take.
+    The test runs for ``batches`` seconds' worth of traffic, which together are
+    as many messages as the log holds: an equal part is due every second,
+    whether the job keeps up or not. The messages are encoded exactly as the
+    producer sends them, and go through the full scoring path (decode, parse,
+    fill, score) into a Parquet sink. One row per second of traffic, a batch of
+    its own: ``latency_ms`` runs from the creation of its oldest message until
+    its scores are in the sink. If it rises from batch to batch, the traffic is
+    more than the job can take.
     """
     forest = frozen_forest(spark, tables)
     per_second = max(1, -(-_rows_to_generate(spark, tables) // batches))
     partitions = spark.sparkContext.defaultParallelism
-    rate = spark.readStream.format("rate").option("rowsPerSecond", per_second).option("numPartitions", partitions).load()
-    envelope = generate_stream(rate).select(
+    # Batches start on whole seconds, each after the second whose messages it holds.
+    traffic = generated_stream(spark, per_second, partitions, start_ms=(int(time.time()) - 1) * 1000)
+    envelope = traffic.select(
         F.lit(None).cast("binary").alias("key"),
         encode_payload().alias("value"),
         F.lit(TRANSACTION_TOPIC).alias("topic"),
@@ -390,10 +396,11 @@ def load_test_scoring_stream(spark: SparkSession, tables: str, batches: int = 5)
         F.lit(0).alias("timestampType"),
     )
     made = envelope.observe("traffic", F.min(F.unix_millis("timestamp")).alias("oldest"))
-    query = run_batches(scoring.parquet_sink(scoring.score_stream(made, forest), SinkPaths.under(run_dir(spark, "load-test"), "scores")), batches)
+    sink = SinkPaths.under(run_dir(spark, "load-test"), "scores")
+    query = run_batches(scoring.parquet_sink(scoring.score_stream(made, forest), sink), batches, "1 second")
     rows = []
     for p in query.recentProgress:
-        if p.numInputRows:
+        if p.numInputRows and p.batchId < batches:
             started, taken = datetime.fromisoformat(p.timestamp).timestamp() * 1000, p.durationMs["triggerExecution"]
             latency = round(started + taken - p.observedMetrics["traffic"].oldest)
             rows.append((p.batchId, p.numInputRows, p.processedRowsPerSecond, latency, p.durationMs["addBatch"]))

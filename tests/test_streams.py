@@ -202,6 +202,13 @@ def test_load_test_measures_from_creation_to_sink(spark, small_tables):
     assert all(r.latency_ms < 60_000 for r in rows)
 
 
+def test_load_test_makes_as_much_traffic_as_the_log_holds_however_slow_the_job(spark, small_tables):
+    rows = sj.load_test_scoring_stream(spark, small_tables, batches=4).collect()
+    per_second = -(-lr.log(spark, small_tables).count() // 4)
+    assert [(r.batch_id, r.input_rows) for r in rows] == [(i, per_second) for i in range(4)]
+    assert all(r.latency_ms >= 1000 + r.write_ms for r in rows)
+
+
 def test_fail_fast_stops_on_invalid_payload(spark, tables):
     row = sj.score_stream_fail_fast(spark, tables).collect()[0]
     assert row.failed and "cannot be scored" in row.error
