@@ -55,6 +55,16 @@ def test_a_repeated_row_keeps_nothing(spark):
     assert sorted((r.doc_id, len(r.kept)) for r in got) == [(0, 0), (0, 0), (1, 0), (1, 0), (5, 90)]
 
 
+def test_a_shared_passage_goes_from_400_bytes_on(spark):
+    random = np.random.default_rng(9)
+    own = ["".join(random.choice(list("abcdefgh "), 300)) for _ in range(4)]
+    short, long = ("".join(random.choice(list("ijklmnop "), size)) for size in (399, 400))
+    # Marks around the passages, so that they can't go on alike by chance.
+    rows = [(i, f"{own[i]}{i}{passage}{i}", "en", "s", 1) for i, passage in enumerate([short, short, long, long])]
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in repeats.cut_repeats(spark.createDataFrame(rows, DOCUMENT)).collect()}
+    assert got == {0: [], 1: [], 2: [(301, 701)], 3: [(301, 701)]}
+
+
 def by_definition(text):
     words = (text or "").lower().split()
     if not words:
