@@ -24,7 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.sources.tables import read_stream, spread, table_path
+from cardwatch.sources.tables import read_stream, spread, spread_tasks, table_path
 
 
 @dataclass(frozen=True)
@@ -69,10 +69,8 @@ def read_log_stream(spark: SparkSession, location: LogLocation) -> DataFrame:
         return reader.load().select(*_KAFKA_COLUMNS)
     archive = spark.read.option("pathGlobFilter", location.glob).parquet(location.folder)
     stream = read_stream(spark, location.folder, location.glob, location.max_files_per_trigger).select(*_KAFKA_COLUMNS)
-    cores = spark.sparkContext.defaultParallelism
-    if archive.rdd.getNumPartitions() < cores:
-        return stream.repartition(cores)
-    return stream
+    tasks = spread_tasks(archive)
+    return stream.repartition(tasks) if tasks else stream
 
 
 def read_log_batch(spark: SparkSession, location: LogLocation, spread_small: bool = True) -> DataFrame:

@@ -12,6 +12,7 @@ from cardwatch.functions.timebins import minute_utc
 from cardwatch.plans import log_reports as lr
 from cardwatch.plans import stream_jobs as sj
 from cardwatch.plans.forest_reports import frozen_forest
+from cardwatch.sources import tables as sources
 from cardwatch.sources.log import ArchivedLog, KafkaLog, read_log_batch, read_log_stream, table_log
 from cardwatch.streaming import runner, scoring
 from cardwatch.streaming.runner import committed_batches, run_available
@@ -179,6 +180,19 @@ class Recorder:
         return self
 
 
+def test_spread_tasks_hold_a_bounded_number_of_messages(spark, small_tables, tmp_path, monkeypatch):
+    folder = str(tmp_path / "log")
+    log = read_log_batch(spark, table_log(small_tables), spread_small=False)
+    log.coalesce(1).write.parquet(folder)
+    cores, messages = spark.sparkContext.defaultParallelism, log.count()
+    monkeypatch.setattr(sources, "SPREAD_ROWS", most := messages // (5 * cores))
+    spread = read_log_batch(spark, ArchivedLog(folder))
+    assert spread.rdd.getNumPartitions() >= messages / most and spread.count() == messages
+    tasks = []
+    run_available(read_log_stream(spark, ArchivedLog(folder)).writeStream.foreachBatch(lambda batch, _: tasks.append(batch.rdd.getNumPartitions())))
+    assert tasks == [math.ceil(messages / most)]
+
+
 def test_broker_topic_options():
     """No broker is needed to see what the Kafka reader is asked for."""
     reader = Recorder()
