@@ -261,6 +261,17 @@ def test_quality_perplexity_by_definition(spark):
     assert [got[i] for i in range(len(texts))] == pytest.approx([kneser_ney_perplexity(trusted, t) for t in texts])
 
 
+def test_quality_adds_up_over_parts_of_the_model(spark, monkeypatch):
+    monkeypatch.setattr(quality, "PART_GRAMS", 2)
+    trusted = [" ".join(WORDS[i:] + WORDS[:i]) for i in range(4)]
+    texts = [*trusted, " ".join(WORDS[::-1]), "", "zzz", trusted[0]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").repartition(3)
+    model = quality.fit(spark.createDataFrame([(t,) for t in trusted], "text string"))
+    assert model.size > 20
+    got = {r.i: r.perplexity for r in quality.perplexities(rows, model).collect()}
+    assert [got[i] for i in range(len(texts))] == pytest.approx([kneser_ney_perplexity(trusted, t) for t in texts])
+
+
 def test_main_text_leaves_the_template_out(spark):
     page = "<html><head><title>T</title><script>x='<p>'</script></head><body><nav><a>Home</a></nav><div class='cookie-notice'>We use cookies</div><article><h1>{0}</h1><p>Text &amp; <b>more</b>  of {0}.<p>Last {0}</article><aside>Other</aside><div id=comments>Nice!</div><footer>(c)</footer></body></html>"
     rows = [(i, "http://a.example/x", page.format(i)) for i in range(8)] + [(8, None, None), (9, "::", "plain <i>te</i>xt")]
