@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from cardwatch.llm import decontamination, extraction, fmindex, language, mixing, quality, repeats, revisits, simhash, tokenfile, vectors
+from cardwatch.session import ensure_checkpoint_dir
 
 WORDS = "river stone lamp window paper green quiet morning letter garden table winter music silver road".split()
 DOCUMENT = "doc_id long, text string, lang string, source string, size int"
@@ -272,6 +274,18 @@ def test_quality_adds_up_over_parts_of_the_model(spark, monkeypatch):
     assert [got[i] for i in range(len(texts))] == pytest.approx([kneser_ney_perplexity(trusted, t) for t in texts])
 
 
+def test_quality_keeps_no_ngrams_on_disk(spark):
+    words = np.random.default_rng(3).integers(0, 400, (40, 1000))
+    texts = [(i, " ".join(f"word{x}" for x in row), "en", "s", 1) for i, row in enumerate(words)]
+    rows = spark.createDataFrame(texts, DOCUMENT)
+    ensure_checkpoint_dir(spark)
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    stored = lambda: sum(file.stat().st_size for file in folder.rglob("part-*"))
+    before = stored()
+    assert quality.judge(rows, rows).count() == len(texts)
+    assert 0 < stored() - before < sum(len(text[1]) for text in texts)
+
+
 def test_main_text_leaves_the_template_out(spark):
     page = "<html><head><title>T</title><script>x='<p>'</script></head><body><nav><a>Home</a></nav><div class='cookie-notice'>We use cookies</div><article><h1>{0}</h1><p>Text &amp; <b>more</b>  of {0}.<p>Last {0}</article><aside>Other</aside><div id=comments>Nice!</div><footer>(c)</footer></body></html>"
     rows = [(i, "http://a.example/x", page.format(i)) for i in range(8)] + [(8, None, None), (9, "::", "plain <i>te</i>xt")]
