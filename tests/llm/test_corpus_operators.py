@@ -169,6 +169,27 @@ def test_ids_stay_with_words_whose_letters_the_tokenizer_expands():
     assert [list(x) for x in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
+def test_tasks_that_write_the_same_files_encode_each_word_once(monkeypatch):
+    import os
+
+    from tokenizers import Tokenizer
+
+    rules = open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read()
+    encoded, encode_parts = [], tokenfile.WordEncoder._encode_parts
+
+    def counted(self, parts):
+        encoded.extend(parts.to_pylist())
+        return encode_parts(self, parts)
+
+    monkeypatch.setattr(tokenfile.WordEncoder, "_encode_parts", counted)
+    for text in ("river stone.", "stone. lamp river"):
+        ids, _ = tokenfile.worker_encoder(rules, "some files").encode(pa.array([text]))
+        assert ids.tolist() == Tokenizer.from_str(rules).encode(text, add_special_tokens=False).ids
+    assert sorted(encoded) == ["", ".", "lamp", "river", "stone"]
+    tokenfile.worker_encoder(rules, "other files").encode(pa.array(["lamp"]))
+    assert encoded.count("lamp") == 2
+
+
 def test_near_vectors(spark):
     random = np.random.default_rng(4)
     centres = random.standard_normal((6, 16))
